@@ -1,0 +1,21 @@
+"""Joining small lookup tables: broadcast only after proving the table is small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A lookup with at most this many rows is shipped whole to every task instead of shuffled.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for a broadcast join only if it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. A larger table is left unhinted, so
+    Spark plans a shuffle join and adaptive execution can still switch to a broadcast
+    once it has measured the actual size.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
