@@ -7,11 +7,17 @@ DataFrame; nothing runs until the caller writes or collects it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesledger.operators import (
     approx, branch_metrics, consolidate as cons, counts, current, quality, rankings, reports,
 )
+from salesledger.plans import audit, backfill, consolidation_run, snapshots, storage, upsert
+from salesledger.schemas import CONSOLIDATED, INPUTS, LOOKUPS
+from salesledger.session import run_dir
 from salesledger.sources.tables import read_table, read_tables
 
 
@@ -247,3 +253,69 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_top_products(_items(spark, root))
+
+
+# Jobs that write: each uses a fresh folder under the session's checkpoint folder and
+# returns what it reads back from its outputs.
+
+def create_only_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Write products to a new location (refusing an existing one) and read it back."""
+    target = f"{run_dir(spark, 'create-only')}/products"
+    storage.create_only(read_table(spark, root, "products"), target)
+    return storage.read_back(spark, target, INPUTS["products"])
+
+
+def dimension_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the four lookup tables to silver; one row count per table read back."""
+    sources = {name: read_table(spark, root, name) for name in LOOKUPS}
+    paths = [f"{root.rstrip('/')}/{name}.parquet" for name in LOOKUPS]
+    return snapshots.load_lookup_snapshots(spark, sources, paths, f"{run_dir(spark, 'snapshots')}/silver")
+
+
+def _run(spark: SparkSession, root: str):
+    base = run_dir(spark, "consolidation")
+    layout = consolidation_run.RunLayout.from_roots(root, f"{base}/silver", f"{base}/gold", f"{base}/audit")
+    return consolidation_run.run_consolidation(spark, layout)
+
+
+def sales_consolidation_run(spark: SparkSession, root: str) -> DataFrame:
+    """The daily run end to end; returns the consolidated table as written to silver."""
+    sales, _ = _run(spark, root)
+    return sales
+
+
+def run_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The audit rows recorded by one consolidation run."""
+    _, run = _run(spark, root)
+    return audit.read_audit(spark, run.path, run.run_id)
+
+
+def daily_sales_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill a new date-partitioned consolidated table year by year, out of order,
+    with one year run twice; the result equals the consolidated lines with a date."""
+    tables = read_tables(spark, root)
+    table_path = f"{run_dir(spark, 'backfill')}/consolidated_sales"
+    span = tables.orders.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last")).first()
+    if span["first"] is None:
+        return spark.createDataFrame([], CONSOLIDATED)
+    years = list(range(span["first"].year, span["last"].year + 1))
+    order = years[1::2] + years[0::2] + years[-1:]
+    for year in order:
+        backfill.backfill_dates(tables, table_path, dt.date(year, 1, 1), dt.date(year, 12, 31))
+    return backfill.read_consolidated(spark, table_path)
+
+
+def order_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge delivered order rows into a current-orders table in received_at batches
+    (one per received year), reapply the last batch, and return the final table."""
+    orders = _orders(spark, root)
+    table_dir = f"{run_dir(spark, 'current-orders')}/current_orders"
+    span = orders.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).first()
+    if span["first"] is None:
+        return spark.createDataFrame([], INPUTS["branch_orders"])
+    years = list(range(span["first"].year, span["last"].year + 1))
+    received_year = F.year("received_at")
+    batches = [orders.where(received_year == y) for y in years]
+    for batch in batches + batches[-1:]:
+        upsert.upsert_orders(spark, table_dir, batch)
+    return upsert.read_current(spark, table_dir)
