@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesledger.operators import (
-    approx, branch_metrics, consolidate as cons, counts, current, quality, rankings, reports,
+    affinity, anomalies, approx, branch_metrics, consolidate as cons, counts, current, forecast,
+    quality, rankings, reports, segmentation,
 )
 from salesledger.plans import audit, backfill, consolidation_run, snapshots, storage, upsert
 from salesledger.schemas import CONSOLIDATED, INPUTS, LOOKUPS
@@ -255,6 +256,25 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_top_products(_items(spark, root))
 
 
+# Models and recommendations.
+
+def product_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return affinity.product_pair_affinity(_items(spark, root))
+
+
+def sales_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return anomalies.sales_anomaly_alerts(_current(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.demand_forecast(cons.join_order_items(_orders(spark, root), _items(spark, root)))
+
+
+def branch_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    return segmentation.branch_segmentation(_current(spark, root), _items(spark, root),
+                                            read_table(spark, root, "branches"))
+
+
 # Jobs that write: each uses a fresh folder under the session's checkpoint folder and
 # returns what it reads back from its outputs.
 
