@@ -34,8 +34,9 @@ def _items(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "order_items")
 
 
-def _current(spark: SparkSession, root: str) -> DataFrame:
-    return current.current_orders(_orders(spark, root))
+def _current(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Current orders with only the named order columns (plus keys and ranking columns)."""
+    return current.current_orders(_orders(spark, root), list(columns))
 
 
 # Consolidation and its building blocks.
@@ -132,58 +133,62 @@ def product_revenue_share(spark: SparkSession, root: str) -> DataFrame:
 # Current orders and the branch metrics built on them.
 
 def daily_branch_sales(spark: SparkSession, root: str) -> DataFrame:
-    return branch_metrics.daily_branch_sales(_current(spark, root))
+    return branch_metrics.daily_branch_sales(_current(spark, root, "order_date", "order_value", "status"))
 
 
 def monthly_branch_sales(spark: SparkSession, root: str) -> DataFrame:
-    return branch_metrics.monthly_branch_sales(_current(spark, root), read_table(spark, root, "branches"))
+    return branch_metrics.monthly_branch_sales(_current(spark, root, "order_date", "order_value"), read_table(spark, root, "branches"))
 
 
 def channel_mix(spark: SparkSession, root: str) -> DataFrame:
-    return branch_metrics.channel_mix(_current(spark, root))
+    return branch_metrics.channel_mix(_current(spark, root, "channel", "order_value"))
 
 
 def average_ticket(spark: SparkSession, root: str) -> DataFrame:
-    return branch_metrics.average_ticket(_current(spark, root))
+    return branch_metrics.average_ticket(_current(spark, root, "channel", "order_value"))
 
 
 def delivery_fee_by_state(spark: SparkSession, root: str) -> DataFrame:
     return branch_metrics.delivery_fee_by_state(
-        _current(spark, root), read_table(spark, root, "branches"), read_table(spark, root, "states"))
+        _current(spark, root, "order_date", "delivery_fee"), read_table(spark, root, "branches"),
+        read_table(spark, root, "states"))
 
 
 def branch_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
-    return branch_metrics.branch_yoy_growth(_current(spark, root))
+    return branch_metrics.branch_yoy_growth(_current(spark, root, "order_date", "order_value"))
 
 
 def running_branch_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return branch_metrics.running_branch_revenue(_current(spark, root))
+    return branch_metrics.running_branch_revenue(_current(spark, root, "order_date", "order_value"))
 
 
 def rolling_7day_branch_sales(spark: SparkSession, root: str) -> DataFrame:
-    return branch_metrics.rolling_7day_branch_sales(_current(spark, root))
+    return branch_metrics.rolling_7day_branch_sales(_current(spark, root, "order_date", "order_value"))
 
 
 def cancellation_rate(spark: SparkSession, root: str) -> DataFrame:
-    return branch_metrics.cancellation_rate(_current(spark, root))
+    return branch_metrics.cancellation_rate(_current(spark, root, "order_date", "status"))
 
 
 def pending_order_aging(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     orders = _orders(spark, root)
-    return branch_metrics.pending_order_aging(current.current_orders(orders), orders, as_of)
+    return branch_metrics.pending_order_aging(
+        current.current_orders(orders, ["order_date", "order_value", "status"]), orders, as_of)
 
 
 def branch_activity(spark: SparkSession, root: str) -> DataFrame:
-    return branch_metrics.branch_activity(_current(spark, root))
+    return branch_metrics.branch_activity(_current(spark, root, "order_date"))
 
 
 def weekday_sales(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root)
-    return branch_metrics.weekday_sales(cons.located_orders(t, current.current_orders(t.orders)))
+    orders = current.current_orders(t.orders, ["order_date", "order_value"])
+    return branch_metrics.weekday_sales(cons.located_orders(t, orders))
 
 
 def order_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return branch_metrics.order_total_reconciliation(_current(spark, root), _items(spark, root))
+    return branch_metrics.order_total_reconciliation(_current(spark, root, "order_value", "delivery_fee"),
+                                                     _items(spark, root))
 
 
 # Data quality.
@@ -263,7 +268,7 @@ def product_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return anomalies.sales_anomaly_alerts(_current(spark, root))
+    return anomalies.sales_anomaly_alerts(_current(spark, root, "order_date", "order_value"))
 
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -271,7 +276,7 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def branch_segmentation(spark: SparkSession, root: str) -> DataFrame:
-    return segmentation.branch_segmentation(_current(spark, root), _items(spark, root),
+    return segmentation.branch_segmentation(_current(spark, root, "order_date", "channel"), _items(spark, root),
                                             read_table(spark, root, "branches"))
 
 

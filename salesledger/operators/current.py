@@ -15,20 +15,23 @@ from pyspark.sql import functions as F
 from salesledger.schemas import ORDER_COLUMNS
 
 KEY = ["branch_id", "order_id"]
-_RANKED = ["received_at", "source_file"] + [c for c in ORDER_COLUMNS
-                                            if c not in ("received_at", "source_file", *KEY)]
+RANK = ["received_at", "source_file"]
 
 
-def current_orders(orders: DataFrame) -> DataFrame:
+def current_orders(orders: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Reduce order rows to the latest delivery per (branch_id, order_id).
 
-    A struct max keeps the whole winning row; it runs as one shuffle on the key with a
-    map-side partial aggregate, so copies collapse before they cross the network.
+    ``columns`` names the order columns the caller needs (default: all); only those and
+    the two ranking columns are read, so a metric over dates and values never scans
+    addresses. A struct max keeps the winning row's values; it runs as one shuffle on
+    the key with a map-side partial aggregate, so copies collapse before they cross the
+    network. The needed columns break any remaining tie, so the output is deterministic.
     """
-    latest = F.max(F.struct(*[F.col(c) for c in _RANKED])).alias("latest")
+    wanted = [c for c in ORDER_COLUMNS if c not in KEY and (columns is None or c in columns or c in RANK)]
+    ranked = RANK + [c for c in wanted if c not in RANK]
+    latest = F.max(F.struct(*[F.col(c) for c in ranked])).alias("latest")
     return (orders.groupBy(*KEY).agg(latest)
-            .select(*KEY, *[F.col(f"latest.{c}").alias(c) for c in _RANKED])
-            .select(*ORDER_COLUMNS))
+            .select(*KEY, *[F.col(f"latest.{c}").alias(c) for c in wanted]))
 
 
 def merge_orders(current: DataFrame | None, batch: DataFrame) -> DataFrame:
