@@ -6,6 +6,8 @@ frequent products (the a-priori rule; exact, it drops no qualifying pair). Pairs
 then formed inside each basket by joining the basket table with itself on the order
 number and counted with a partial aggregate. A basket holds at most one row per menu
 product, so the pairs one basket yields are bounded by the menu size, not by the data.
+The per-product tables are aggregates whose size is only known at run time; adaptive
+execution measures them and broadcasts them when they are small.
 """
 
 from __future__ import annotations
@@ -13,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesledger.operators.lookups import checked_broadcast
 
 
 def product_pair_affinity(items: DataFrame, min_share: float = 0.0005, min_baskets: int = 2) -> DataFrame:
@@ -24,7 +25,7 @@ def product_pair_affinity(items: DataFrame, min_share: float = 0.0005, min_baske
     holding = (baskets.where(F.col("product_id").isNotNull())
                .groupBy("product_id").agg(F.count(F.lit(1)).alias("holding")))
     frequent = holding.where(F.col("holding") >= threshold)
-    kept = baskets.join(checked_broadcast(frequent.select("product_id")), "product_id", "left_semi")
+    kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
     a = kept.select("order_id", F.col("product_id").alias("product_a"))
     b = kept.select("order_id", F.col("product_id").alias("product_b"))
     pairs = (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
@@ -32,7 +33,7 @@ def product_pair_affinity(items: DataFrame, min_share: float = 0.0005, min_baske
              .where(F.col("baskets") >= threshold))
     ha = frequent.select(F.col("product_id").alias("product_a"), F.col("holding").alias("holding_a"))
     hb = frequent.select(F.col("product_id").alias("product_b"), F.col("holding").alias("holding_b"))
-    scored = pairs.join(checked_broadcast(ha), "product_a").join(checked_broadcast(hb), "product_b")
+    scored = pairs.join(ha, "product_a").join(hb, "product_b")
     n_d = n.cast("double")
     return scored.select(
         "product_a", "product_b", "baskets",

@@ -7,7 +7,10 @@ flagged when its revenue lies more than 4.4478 spreads from the baseline (3 stan
 deviations for normal data, as 1.4826 * 3 = 4.4478).
 
 The history is a bounded window (at most 28 values) gathered per row with a range frame
-over daily totals; medians are taken with array functions, all inside the JVM.
+over daily totals. The baseline is the window's exact 50th percentile aggregate (the median); the spread is
+the median of the history's deviations from it, taken with array functions. Keeping the
+baseline a window output (not an inline expression) means the deviations refer to a
+plain column instead of re-deriving the median once per history value.
 """
 
 from __future__ import annotations
@@ -36,11 +39,12 @@ def sales_anomaly_alerts(current: DataFrame) -> DataFrame:
              .agg(F.coalesce(F.sum("order_value"), F.lit(0)).cast(SUM_MONEY).alias("revenue")))
     w = (Window.partitionBy("branch_id").orderBy(F.unix_date("order_date"))
          .rangeBetween(-HISTORY_DAYS, -1))
-    history = F.collect_list(F.col("revenue").cast("double")).over(w)
-    with_history = daily.withColumn("history", history).where(F.size("history") >= MIN_HISTORY)
-    with_baseline = with_history.withColumn("baseline", _median(F.col("history")))
+    value = F.col("revenue").cast("double")
+    with_history = (daily.select("*", F.collect_list(value).over(w).alias("history"),
+                                 F.percentile(value, 0.5).over(w).alias("baseline"))
+                    .where(F.size("history") >= MIN_HISTORY))
     deviations = F.transform("history", lambda x: F.abs(x - F.col("baseline")))
-    scored = with_baseline.withColumn("spread", _median(deviations))
+    scored = with_history.withColumn("spread", _median(deviations))
     distance = F.abs(F.col("revenue").cast("double") - F.col("baseline"))
     return (scored.where((F.col("spread") > 0) & (distance > THRESHOLD * F.col("spread")))
             .select("branch_id", "order_date", "revenue", "baseline", "spread",
