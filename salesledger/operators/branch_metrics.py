@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesledger.functions import CANCELLED, COMPLETED, PENDING, is_status, order_month, order_year
+from salesledger.operators.lookups import checked_broadcast
 from salesledger.schemas import SUM_MONEY
 
 
@@ -38,7 +39,7 @@ def monthly_branch_sales(current: DataFrame, branches: DataFrame) -> DataFrame:
     monthly = (_with_branch_and_date(current)
                .groupBy("branch_id", order_year().alias("year"), order_month().alias("month"))
                .agg(F.count(F.lit(1)).alias("orders"), _money_sum().alias("revenue")))
-    return (monthly.join(branches.select("branch_id", "branch"), "branch_id", "left")
+    return (monthly.join(checked_broadcast(branches.select("branch_id", "branch")), "branch_id", "left")
             .select("branch_id", "year", "month", "branch", "orders", "revenue"))
 
 
@@ -63,8 +64,8 @@ def average_ticket(current: DataFrame) -> DataFrame:
 def delivery_fee_by_state(current: DataFrame, branches: DataFrame, states: DataFrame) -> DataFrame:
     """Deliveries (fee above 0) and fee income per state and year."""
     located = (current.where(F.col("order_date").isNotNull() & (F.col("delivery_fee") > 0))
-               .join(branches.select("branch_id", "state_id"), "branch_id")
-               .join(states.select("state_id", "state"), "state_id"))
+               .join(checked_broadcast(branches.select("branch_id", "state_id")), "branch_id")
+               .join(checked_broadcast(states.select("state_id", "state")), "state_id"))
     return (located.groupBy("state_id", order_year().alias("year"), "state")
             .agg(F.count(F.lit(1)).alias("deliveries"), _money_sum("delivery_fee").alias("fee_total"))
             .select("state_id", "year", "state", "deliveries", "fee_total"))

@@ -49,15 +49,16 @@ def join_order_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 def consolidate(tables: SalesTables) -> DataFrame:
     """The consolidated sales table (16 columns, one row per matching order row and line).
 
-    Plan: the branch geography (branches x broadcast states x broadcast countries) joins
-    the order rows first, so orders of unknown branches leave before the one large join,
-    orders x lines on order id, which Spark runs as a sort-merge join with adaptive skew
-    splitting. Products, a fixed menu, are broadcast into the joined rows. Money is
-    rounded once, half away from zero.
+    Plan: the branch geography (branches x broadcast states x broadcast countries, one row
+    per branch) is broadcast into the order scan when its row count is within the
+    broadcast bound, so orders of unknown branches leave before the one large join and
+    orders are shuffled only once, by order id, for the join with lines. That join runs
+    as a sort-merge join with adaptive skew splitting. Products, a fixed menu, are
+    broadcast into the joined rows. Money is rounded once, half away from zero.
     """
-    geo = branch_geography(tables.branches, tables.states, tables.countries)
-    orders = (tables.orders.drop("source_file", "received_at")
-              .join(geo.select("branch_id", "branch", "state", "country"), "branch_id"))
+    geo = checked_broadcast(branch_geography(tables.branches, tables.states, tables.countries)
+                            .select("branch_id", "branch", "state", "country"))
+    orders = tables.orders.drop("source_file", "received_at").join(geo, "branch_id")
     lines = (orders.join(tables.items.drop("received_at"), "order_id")
              .join(checked_broadcast(tables.products), "product_id"))
     return lines.select(
@@ -71,6 +72,7 @@ def consolidate(tables: SalesTables) -> DataFrame:
 
 def located_orders(tables: SalesTables, orders: DataFrame | None = None) -> DataFrame:
     """Order rows whose branch, state and country are all found, with their names."""
-    geo = branch_geography(tables.branches, tables.states, tables.countries)
+    geo = checked_broadcast(branch_geography(tables.branches, tables.states, tables.countries)
+                            .drop("state_id"))
     base = tables.orders if orders is None else orders
-    return base.join(geo.drop("state_id"), "branch_id")
+    return base.join(geo, "branch_id")

@@ -26,7 +26,8 @@ def consolidate_streams(spark: SparkSession, orders_landing: str, items_landing:
                         window_hours: int = 24, lateness: str = "1 hour",
                         files_per_batch: int | None = 1) -> None:
     """Append every newly completed (order row, line) pair, with names, to ``table_dir``."""
-    geo = branch_geography(branches, states, countries).select("branch_id", "branch", "state", "country")
+    geo = checked_broadcast(branch_geography(branches, states, countries)
+                            .select("branch_id", "branch", "state", "country"))
     orders = (file_stream(spark, orders_landing, BRANCH_ORDERS, files_per_batch=files_per_batch)
               .withColumnRenamed("received_at", "order_received_at").drop("source_file")
               .withWatermark("order_received_at", lateness)
