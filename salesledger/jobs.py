@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesledger.operators import (
     affinity, anomalies, approx, branch_metrics, consolidate as cons, counts, current, forecast,
-    quality, rankings, reports, segmentation,
+    labels, quality, rankings, reports, segmentation,
 )
 from salesledger.plans import audit, backfill, consolidation_run, snapshots, storage, upsert
 from salesledger.schemas import CONSOLIDATED, INPUTS, LOOKUPS
@@ -118,6 +118,15 @@ def sales_rollup(spark: SparkSession, root: str) -> DataFrame:
     return reports.sales_rollup(_sales(spark, root))
 
 
+def branch_product_mix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.branch_product_mix(_sales(spark, root))
+
+
+def labelled_yearly_branch_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly branch sales with the dashboards' display labels as column names."""
+    return labels.with_display_labels(reports.yearly_branch_sales(_sales(spark, root)))
+
+
 def top_products_per_country(spark: SparkSession, root: str) -> DataFrame:
     return rankings.top_products_per_country(_sales(spark, root))
 
@@ -219,6 +228,10 @@ def uid_collisions(spark: SparkSession, root: str) -> DataFrame:
     return quality.uid_collisions(_orders(spark, root), _items(spark, root))
 
 
+def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.status_transitions(_orders(spark, root))
+
+
 def product_name_merges(spark: SparkSession, root: str) -> DataFrame:
     return quality.product_name_merges(read_table(spark, root, "products"))
 

@@ -217,3 +217,25 @@ def distinct_products_per_branch(orders: DataFrame, items: DataFrame) -> DataFra
     """Different non-null products (known or not) each branch has sold."""
     return (branch_product_pairs(orders, items).distinct()
             .groupBy("branch_id").agg(F.count("product_id").alias("distinct_products")))
+
+
+def status_transitions(orders: DataFrame) -> DataFrame:
+    """How orders end up: first and last status received, per month of the order date.
+
+    Over orders with a branch; an order's first and last status are those of its
+    earliest and latest delivery (ties to the larger file name), as in
+    ``order_status_changes``. One row per (year, month, first_status, last_status) with
+    the number of orders, so re-sent pending orders show how many ended completed or
+    cancelled.
+    """
+    keyed = orders.where(F.col("branch_id").isNotNull())
+    latest = F.max(F.struct("received_at", "source_file", "status"))
+    earliest = F.max(F.struct((-F.unix_micros("received_at")).alias("t"), "source_file", "status"))
+    first_day = F.min("order_date")
+    per_order = keyed.groupBy("branch_id", "order_id").agg(
+        earliest.alias("first"), latest.alias("last"), first_day.alias("order_date"))
+    return (per_order.groupBy(F.year("order_date").cast("int").alias("year"),
+                              F.month("order_date").cast("int").alias("month"),
+                              F.col("first.status").alias("first_status"),
+                              F.col("last.status").alias("last_status"))
+            .agg(F.count(F.lit(1)).alias("orders")))

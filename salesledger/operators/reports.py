@@ -8,7 +8,7 @@ product or a flagship branch never concentrates raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesledger.functions import order_year, round_money
@@ -99,3 +99,15 @@ def sales_rollup(sales: DataFrame) -> DataFrame:
     level = (F.lit(3) - F.bit_count("gid")).cast("int")
     return rolled.select(level.alias("level"), "country", "state", "branch", "sales",
                          round_money("order_value", REPORT_MONEY).alias("revenue"))
+
+
+def branch_product_mix(sales: DataFrame) -> DataFrame:
+    """Each product name's share of every branch's lines and units (line grain).
+
+    Branches are named as in the reports (branch and country names). Shares are taken
+    over the branch's own lines, so a branch's line shares sum to 1.
+    """
+    per_product = sales.groupBy("country", "branch", "product").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units_sold"))
+    branch_lines = F.sum("lines").over(Window.partitionBy("country", "branch"))
+    return per_product.withColumn("line_share", F.col("lines") / branch_lines)
