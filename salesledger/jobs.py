@@ -42,14 +42,19 @@ def _current(spark: SparkSession, root: str, *columns: str) -> DataFrame:
 # Consolidation and its building blocks.
 
 def consolidated_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The consolidated sales table: every order row paired with the lines of its order
+    number, ids replaced by product, branch, state and country names."""
     return _sales(spark, root)
 
 
 def join_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows paired with their lines on the order number, with line id, year and
+    month, before any name lookup."""
     return cons.join_order_items(_orders(spark, root), _items(spark, root))
 
 
 def branch_geography(spark: SparkSession, root: str) -> DataFrame:
+    """Each branch with its state and country names; branches with unknown or null keys are left out."""
     t = read_tables(spark, root)
     return cons.branch_geography(t.branches, t.states, t.countries)
 
@@ -57,68 +62,84 @@ def branch_geography(spark: SparkSession, root: str) -> DataFrame:
 # Run-log counts.
 
 def order_count(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered order rows before any join or cleaning (the run log's order count)."""
     return counts.order_count(_orders(spark, root))
 
 
 def status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Completed, pending and cancelled order rows (exact status text), counted in one pass."""
     return counts.status_counts(_orders(spark, root))
 
 
 def filter_status(spark: SparkSession, root: str, status: str = "Pendente") -> DataFrame:
+    """Order rows whose status equals ``status`` exactly (default: pending)."""
     return counts.filter_status(_orders(spark, root), status)
 
 
 def branch_status_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows per branch with one column per known status and one for all others."""
     return counts.branch_status_pivot(_orders(spark, root))
 
 
 def unknown_status_values(spark: SparkSession, root: str) -> DataFrame:
+    """Status values outside the three known ones, with their row counts."""
     return counts.unknown_status_values(_orders(spark, root))
 
 
 # Sales reports over consolidated lines.
 
 def product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold and item revenue per product name over consolidated lines, best sellers first."""
     return reports.product_sales(_sales(spark, root))
 
 
 def country_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and order revenue per country name over consolidated lines."""
     return reports.country_sales(_sales(spark, root))
 
 
 def yearly_branch_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and order revenue per year, branch and country; newest year and highest revenue first."""
     return reports.yearly_branch_sales(_sales(spark, root))
 
 
 def product_sales_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Product sales split by raw order status, so completed sales read apart from the rest."""
     return reports.product_sales(_sales(spark, root), by_status=True)
 
 
 def country_sales_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Country sales split by raw order status."""
     return reports.country_sales(_sales(spark, root), by_status=True)
 
 
 def yearly_branch_sales_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly branch sales split by raw order status."""
     return reports.yearly_branch_sales(_sales(spark, root), by_status=True)
 
 
 def country_sales_order_grain(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows and order revenue per country, each order row counted once."""
     return reports.country_sales_order_grain(cons.located_orders(read_tables(spark, root)))
 
 
 def yearly_branch_sales_order_grain(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows and order revenue per year, branch and country, each order row counted once."""
     return reports.yearly_branch_sales_order_grain(cons.located_orders(read_tables(spark, root)))
 
 
 def monthly_product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units and item revenue per calendar month and product name."""
     return reports.monthly_product_sales(_sales(spark, root))
 
 
 def sales_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and order revenue per branch with state, country and grand-total subtotals."""
     return reports.sales_rollup(_sales(spark, root))
 
 
 def branch_product_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Each product name's share of every branch's lines, to compare menus across branches."""
     return reports.branch_product_mix(_sales(spark, root))
 
 
@@ -128,74 +149,91 @@ def labelled_yearly_branch_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_products_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """The five best-selling product names by units in each country, ties kept."""
     return rankings.top_products_per_country(_sales(spark, root))
 
 
 def branch_rank_in_country(spark: SparkSession, root: str) -> DataFrame:
+    """Rank of each branch by yearly revenue within its country."""
     return rankings.branch_rank_in_country(reports.yearly_branch_sales(_sales(spark, root), ordered=False))
 
 
 def product_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each product name's share of item revenue within its country."""
     return rankings.product_revenue_share(_sales(spark, root))
 
 
 # Current orders and the branch metrics built on them.
 
 def daily_branch_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders, revenue and completed orders per branch and business day."""
     return branch_metrics.daily_branch_sales(_current(spark, root, "order_date", "order_value", "status"))
 
 
 def monthly_branch_sales(spark: SparkSession, root: str) -> DataFrame:
-    return branch_metrics.monthly_branch_sales(_current(spark, root, "order_date", "order_value"), read_table(spark, root, "branches"))
+    """Current orders and revenue per branch and calendar month, with the branch name."""
+    return branch_metrics.monthly_branch_sales(_current(spark, root, "order_date", "order_value"),
+                                               read_table(spark, root, "branches"))
 
 
 def channel_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Each sales channel's orders, revenue and share of the branch's orders."""
     return branch_metrics.channel_mix(_current(spark, root, "channel", "order_value"))
 
 
 def average_ticket(spark: SparkSession, root: str) -> DataFrame:
+    """Mean order value per branch and channel over current orders."""
     return branch_metrics.average_ticket(_current(spark, root, "channel", "order_value"))
 
 
 def delivery_fee_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries and delivery-fee income per state and year."""
     return branch_metrics.delivery_fee_by_state(
         _current(spark, root, "order_date", "delivery_fee"), read_table(spark, root, "branches"),
         read_table(spark, root, "states"))
 
 
 def branch_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Each branch's yearly revenue against its previous calendar year."""
     return branch_metrics.branch_yoy_growth(_current(spark, root, "order_date", "order_value"))
 
 
 def running_branch_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Each branch's daily revenue and running total."""
     return branch_metrics.running_branch_revenue(_current(spark, root, "order_date", "order_value"))
 
 
 def rolling_7day_branch_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue over the seven calendar days ending on each active branch day."""
     return branch_metrics.rolling_7day_branch_sales(_current(spark, root, "order_date", "order_value"))
 
 
 def cancellation_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of cancelled current orders per branch and month."""
     return branch_metrics.cancellation_rate(_current(spark, root, "order_date", "status"))
 
 
 def pending_order_aging(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Current orders still pending on ``as_of`` (default: the latest order date) and their age in days."""
     orders = _orders(spark, root)
     return branch_metrics.pending_order_aging(
         current.current_orders(orders, ["order_date", "order_value", "status"]), orders, as_of)
 
 
 def branch_activity(spark: SparkSession, root: str) -> DataFrame:
+    """First and last order day, active days and orders per branch."""
     return branch_metrics.branch_activity(_current(spark, root, "order_date"))
 
 
 def weekday_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders and revenue per country and weekday (1 = Monday)."""
     t = read_tables(spark, root)
     orders = current.current_orders(t.orders, ["order_date", "order_value"])
     return branch_metrics.weekday_sales(cons.located_orders(t, orders))
 
 
 def order_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each current order's recorded total against its distinct lines' value and its delivery fee."""
     return branch_metrics.order_total_reconciliation(_current(spark, root, "order_value", "delivery_fee"),
                                                      _items(spark, root))
 
@@ -203,92 +241,113 @@ def order_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 # Data quality.
 
 def orphan_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the consolidation drops, counted per reason (all nine reasons always listed)."""
     t = read_tables(spark, root)
     return quality.orphan_report(t.orders, t.items, t.products, t.branches, t.states, t.countries)
 
 
 def orders_without_items(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows whose order number has no line at all."""
     return quality.orders_without_items(_orders(spark, root), _items(spark, root))
 
 
 def unmatched_item_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that cannot reach the consolidated table, with the reason (no order, no product)."""
     return quality.unmatched_item_lines(_items(spark, root), _orders(spark, root),
                                         read_table(spark, root, "products"))
 
 
 def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct rows and repeated rows of each input table."""
     return quality.duplicate_rows_report(read_tables(spark, root).by_name())
 
 
 def order_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Order numbers used by several branches, with those branches and the number's line count."""
     return quality.order_id_collisions(_orders(spark, root), _items(spark, root))
 
 
 def uid_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Line ids carried by pairs of several branches, showing the line id is not a key."""
     return quality.uid_collisions(_orders(spark, root), _items(spark, root))
 
 
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per month by first and last status received."""
     return quality.status_transitions(_orders(spark, root))
 
 
 def product_name_merges(spark: SparkSession, root: str) -> DataFrame:
+    """Product names carried by several product ids, which the product report merges."""
     return quality.product_name_merges(read_table(spark, root, "products"))
 
 
 def late_arrivals(spark: SparkSession, root: str, allowed_days: int = 1) -> DataFrame:
+    """Order rows received more than ``allowed_days`` calendar days after their order date."""
     return quality.late_arrivals(_orders(spark, root), allowed_days)
 
 
 def branches_without_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Branches that sent no order row at all."""
     return quality.branches_without_orders(read_table(spark, root, "branches"), _orders(spark, root))
 
 
 def missing_daily_files(spark: SparkSession, root: str) -> DataFrame:
+    """Days inside each branch's active span on which it sent no order row."""
     return quality.missing_daily_files(_orders(spark, root))
 
 
 def order_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose deliveries carry several status values, with the first and last received."""
     return quality.order_status_changes(_orders(spark, root))
 
 
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """How many order numbers have each number of distinct lines."""
     return quality.basket_size_distribution(_orders(spark, root), _items(spark, root))
 
 
 def distinct_products_per_branch(spark: SparkSession, root: str) -> DataFrame:
+    """Number of different products each branch has sold."""
     return quality.distinct_products_per_branch(_orders(spark, root), _items(spark, root))
 
 
 # Estimates.
 
 def approx_distinct_products_per_branch(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of different products each branch has sold (HyperLogLog++)."""
     return approx.approx_distinct_products_per_branch(_orders(spark, root), _items(spark, root))
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile order value per country."""
     return approx.approx_order_value_quantiles(cons.located_orders(read_tables(spark, root)))
 
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty products on most order lines."""
     return approx.approx_top_products(_items(spark, root))
 
 
 # Models and recommendations.
 
 def product_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Product pairs often bought together, with support, confidence and lift."""
     return affinity.product_pair_affinity(_items(spark, root))
 
 
 def sales_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Branch days whose revenue departs sharply from the branch's last 28 days."""
     return anomalies.sales_anomaly_alerts(_current(spark, root, "order_date", "order_value"))
 
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily units forecast per product for the four weeks after the cut-off."""
     return forecast.demand_forecast(cons.join_order_items(_orders(spark, root), _items(spark, root)))
 
 
 def branch_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    """Branch segments by product mix and weekly rhythm (k-means)."""
     return segmentation.branch_segmentation(_current(spark, root, "order_date", "channel"), _items(spark, root),
                                             read_table(spark, root, "branches"))
 
