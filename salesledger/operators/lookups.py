@@ -12,10 +12,12 @@ BROADCAST_MAX_ROWS = 200_000
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for a broadcast join only if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger table is left unhinted, so
-    Spark plans a shuffle join and adaptive execution can still switch to a broadcast
-    once it has measured the actual size.
+    The probe fetches at most ``max_rows + 1`` one-column rows, scanning partitions
+    incrementally and stopping as soon as it has enough, so a large table costs one
+    small read. A larger table is left unhinted: Spark plans a shuffle join, and
+    adaptive execution can still switch to a broadcast once it has measured the size.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df.select(F.lit(1).alias("one")).take(max_rows + 1)
+    if len(probe) <= max_rows:
         return F.broadcast(df)
     return df

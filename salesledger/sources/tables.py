@@ -16,8 +16,13 @@ def conform(df: DataFrame, schema) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``{root}/{name}.parquet`` and conform it to the table's declared schema."""
-    return conform(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"), INPUTS[name])
+    """Read ``{root}/{name}.parquet`` with the table's declared schema.
+
+    Declaring the schema skips footer-based schema inference, which otherwise costs a
+    metadata read per table on every job.
+    """
+    schema = INPUTS[name]
+    return conform(spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet"), schema)
 
 
 @dataclass(frozen=True)
