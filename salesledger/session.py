@@ -39,13 +39,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured gets a fresh temporary one.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
         root = tempfile.mkdtemp(prefix="salesledger-")
     sc.setCheckpointDir(root)
-    # setCheckpointDir adds a random sub-folder; keep using it so every run shares one root.
     return sc.getCheckpointDir().rstrip("/")
 
 
