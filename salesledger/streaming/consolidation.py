@@ -17,14 +17,14 @@ from salesledger.functions import line_uid, order_month, order_year, round_money
 from salesledger.operators.consolidate import branch_geography
 from salesledger.operators.lookups import checked_broadcast
 from salesledger.schemas import BRANCH_ORDERS, CONSOLIDATED_COLUMNS, ORDER_ITEMS
-from salesledger.streaming.common import append_files, file_stream
+from salesledger.streaming.common import FILES_PER_BATCH, append_files, file_stream
 
 
 def consolidate_streams(spark: SparkSession, orders_landing: str, items_landing: str,
                         products: DataFrame, branches: DataFrame, states: DataFrame,
                         countries: DataFrame, table_dir: str, checkpoint: str,
                         window_hours: int = 24, lateness: str = "1 hour",
-                        files_per_batch: int | None = 1) -> None:
+                        files_per_batch: int | None = FILES_PER_BATCH) -> None:
     """Append every newly completed (order row, line) pair, with names, to ``table_dir``."""
     geo = checked_broadcast(branch_geography(branches, states, countries)
                             .select("branch_id", "branch", "state", "country"))

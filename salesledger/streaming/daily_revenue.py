@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesledger.schemas import BRANCH_ORDERS, SUM_MONEY
-from salesledger.streaming.common import append_files, file_stream, latest_values, write_updates
+from salesledger.streaming.common import FILES_PER_BATCH, append_files, file_stream, latest_values, write_updates
 
 RESULT = T.StructType([
     T.StructField("branch_id", T.LongType()), T.StructField("order_date", T.DateType()),
@@ -34,7 +34,7 @@ def _on_time(grace_days: int) -> F.Column:
 
 
 def track_daily_revenue(spark: SparkSession, landing: str, updates_dir: str, late_dir: str,
-                        checkpoint: str, grace_days: int = 8, files_per_batch: int | None = 1) -> None:
+                        checkpoint: str, grace_days: int = 8, files_per_batch: int | None = FILES_PER_BATCH) -> None:
     """Process newly landed rows: late ones to ``late_dir``, the rest into the totals."""
     rows = file_stream(spark, landing, BRANCH_ORDERS, files_per_batch=files_per_batch)
     on_time = F.coalesce(_on_time(grace_days), F.lit(False))

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from salesledger.schemas import BRANCH_ORDERS
-from salesledger.streaming.common import append_files, file_stream
+from salesledger.streaming.common import FILES_PER_BATCH, append_files, file_stream
 
 
 def dedup_orders(spark: SparkSession, landing: str, table_dir: str, checkpoint: str,
-                 copy_window: str = "1 day", files_per_batch: int | None = 1) -> None:
+                 copy_window: str = "1 day", files_per_batch: int | None = FILES_PER_BATCH) -> None:
     """Append each distinct order row once to ``table_dir``."""
     stream = (file_stream(spark, landing, BRANCH_ORDERS, files_per_batch=files_per_batch)
               .withWatermark("received_at", copy_window)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesledger.schemas import BRANCH_ORDERS
-from salesledger.streaming.common import file_stream, latest_values, write_updates
+from salesledger.streaming.common import FILES_PER_BATCH, file_stream, latest_values, write_updates
 
 RESULT = T.StructType([T.StructField("status", T.StringType()), T.StructField("rows", T.LongType())])
 
 
 def count_statuses(spark: SparkSession, landing: str, updates_dir: str, checkpoint: str,
-                   files_per_batch: int | None = 1) -> None:
+                   files_per_batch: int | None = FILES_PER_BATCH) -> None:
     """Update the per-status counts with every row landed since the last run.
 
     The state holds one counter per status value, so it stays small however long the
