@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal as D
 
 from salesledger import schemas
@@ -83,3 +84,34 @@ def test_stream_consolidation_pairs_within_a_day_once(spark, scratch):
     run()
     got = sorted((r.uid, r.status) for r in ingest.read_raw(spark, f"{scratch}/silver", schemas.CONSOLIDATED).collect())
     assert got == [("1-1-2024-03-01", "Finalizado")]
+
+
+def test_csv_ingest_types_rows_and_quarantines_bad_lines(spark, scratch):
+    # Daily files made up for the test, delivered in two runs; one line has a bad value.
+    landing = f"{scratch}/csv"
+    os.makedirs(landing)
+    header = "\ufeff" + ",".join(schemas.BRANCH_ORDERS.fieldNames())
+
+    def deliver(name, lines):
+        with open(f"{landing}/{name}", "wb") as out:
+            out.write(("\r\n".join([header, *lines]) + "\r\n").encode("utf-8"))
+
+    deliver("vendas_u1_2024-03-01.csv", [
+        '1,10,"Balcão",2024-03-01,12.5000,"--",0.0000,"Finalizado","vendas_u1_2024-03-01.csv",2024-03-02T00:05:00Z',
+        '1,11,,2024-03-01,abc,"",0.0000,"Finalizado","vendas_u1_2024-03-01.csv",2024-03-02T00:05:00Z'])
+
+    def run():
+        ingest.ingest_csv_files(spark, landing, schemas.BRANCH_ORDERS, f"{scratch}/raw", f"{scratch}/bad",
+                                f"{scratch}/ckpt")
+
+    run()
+    deliver("vendas_u2_2024-03-01.csv", [
+        '2,20,,2024-03-01,1.0000,"Rua, 1 ""B""",,"Pendente","vendas_u2_2024-03-01.csv",2024-03-02T00:06:00Z'])
+    run()
+    run()
+    rows = {r.order_id: r for r in ingest.read_batches(spark, f"{scratch}/raw", schemas.BRANCH_ORDERS).collect()}
+    assert sorted(rows) == [10, 20]
+    assert rows[10].order_value == D("12.5000") and rows[20].delivery_address == 'Rua, 1 "B"'
+    assert rows[20].channel is None and rows[20].delivery_fee is None
+    bad = spark.read.option("basePath", f"{scratch}/bad").parquet(f"{scratch}/bad/batch=*").collect()
+    assert len(bad) == 1 and bad[0].file.endswith("vendas_u1_2024-03-01.csv") and ",abc," in bad[0].text
