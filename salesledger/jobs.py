@@ -348,7 +348,8 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def branch_segmentation(spark: SparkSession, root: str) -> DataFrame:
     """Branch segments by product mix and weekly rhythm (k-means)."""
-    return segmentation.branch_segmentation(_current(spark, root, "order_date", "channel"), _items(spark, root),
+    return segmentation.branch_segmentation(_current(spark, root, "order_date", "channel"),
+                                            _items(spark, root),
                                             read_table(spark, root, "branches"))
 
 
