@@ -342,8 +342,11 @@ def sales_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Daily units forecast per product for the four weeks after the cut-off."""
-    return forecast.demand_forecast(cons.join_order_items(_orders(spark, root), _items(spark, root)))
+    """Daily units forecast per product for the four weeks after the cut-off (28 days
+    before the latest order date), fitted only on data up to the cut-off."""
+    orders = _orders(spark, root)
+    cutoff = orders.agg(F.date_sub(F.max("order_date"), forecast.HORIZON)).scalar()
+    return forecast.demand_forecast(cons.join_order_items(orders, _items(spark, root)), cutoff)
 
 
 def branch_segmentation(spark: SparkSession, root: str) -> DataFrame:

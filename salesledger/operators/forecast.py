@@ -30,12 +30,17 @@ def demand_forecast(pairs: DataFrame, cutoff=None, horizon: int = HORIZON,
                     lookback: int = LOOKBACK) -> DataFrame:
     """Forecast rows (product_id, forecast_date, forecast_units) for days cutoff+1..+horizon.
 
-    ``cutoff`` defaults to ``horizon`` days before the latest order date; products listed
-    are those with units in the ``horizon`` days up to the cut-off.
+    ``cutoff`` is a date or a date column; it defaults to ``horizon`` days before the
+    latest order date among the pairs. Products listed are those with units in the
+    ``horizon`` days up to the cut-off.
     """
     units = daily_units(pairs)
-    c = (units.agg(F.date_sub(F.max("order_date"), horizon)).scalar() if cutoff is None
-         else F.lit(cutoff).cast("date"))
+    if cutoff is None:
+        c = units.agg(F.date_sub(F.max("order_date"), horizon)).scalar()
+    elif isinstance(cutoff, F.Column):
+        c = cutoff
+    else:
+        c = F.lit(cutoff).cast("date")
     recent = units.where((F.col("order_date") > F.date_sub(c, horizon)) & (F.col("order_date") <= c))
     products = recent.select("product_id").distinct()
     grid = products.select("product_id", F.explode(F.sequence(F.date_sub(c, lookback - 1), c))

@@ -72,7 +72,7 @@ def test_demand_forecast_beats_last_week(spark, data_dir, scale):
         GROUP BY 1, 2""")
     con.execute("CREATE TABLE f (product_id BIGINT, d DATE, f DOUBLE)")
     con.executemany("INSERT INTO f VALUES (?, ?, ?)", [(r.product_id, r.forecast_date, r.forecast_units) for r in rows])
-    c = con.sql("SELECT max(d) - 28 FROM act").fetchall()[0][0]
+    c = con.sql(f"SELECT max(order_date) - 28 FROM read_parquet('{root}/branch_orders.parquet')").fetchall()[0][0]
     products = {p for (p,) in con.sql(f"SELECT DISTINCT product_id FROM act WHERE d > DATE '{c}' - 28 AND d <= DATE '{c}'").fetchall()}
     assert {r.product_id for r in rows} == products
     ours, naive, total = con.sql(f"""
