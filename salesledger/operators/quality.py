@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesledger.functions import line_uid
+from salesledger.operators.lookups import checked_broadcast
 
 ORPHAN_KINDS = [
     "order_without_lines", "line_without_order", "line_null_product", "line_unknown_product",
@@ -23,6 +24,12 @@ def _keys(df: DataFrame, col: str, flag: str) -> DataFrame:
     return df.where(F.col(col).isNotNull()).select(col).distinct().withColumn(flag, F.lit(True))
 
 
+def _lookup_keys(df: DataFrame, col: str, flag: str) -> DataFrame:
+    """Key set of a lookup table, broadcast when the size probe allows, so the large
+    side is not shuffled on a lookup key (where one best-selling product is hot)."""
+    return checked_broadcast(_keys(df, col, flag))
+
+
 def _unpivot(counts: DataFrame, kinds: list[str]) -> DataFrame:
     return counts.unpivot([], kinds, "kind", "rows")
 
@@ -31,7 +38,7 @@ def orphan_report(orders, items, products, branches, states, countries) -> DataF
     """Rows the consolidation silently drops, per reason; all nine reasons always listed."""
     flagged_orders = (orders.select("order_id", "branch_id")
                       .join(_keys(items, "order_id", "has_lines"), "order_id", "left")
-                      .join(_keys(branches, "branch_id", "known_branch"), "branch_id", "left"))
+                      .join(_lookup_keys(branches, "branch_id", "known_branch"), "branch_id", "left"))
     order_counts = flagged_orders.agg(
         F.count_if(F.col("has_lines").isNull()).alias("order_without_lines"),
         F.count_if(F.col("branch_id").isNull()).alias("order_null_branch"),
@@ -39,19 +46,19 @@ def orphan_report(orders, items, products, branches, states, countries) -> DataF
         .alias("order_unknown_branch"))
     flagged_items = (items.select("order_id", "product_id")
                      .join(_keys(orders, "order_id", "has_order"), "order_id", "left")
-                     .join(_keys(products, "product_id", "known_product"), "product_id", "left"))
+                     .join(_lookup_keys(products, "product_id", "known_product"), "product_id", "left"))
     item_counts = flagged_items.agg(
         F.count_if(F.col("has_order").isNull()).alias("line_without_order"),
         F.count_if(F.col("product_id").isNull()).alias("line_null_product"),
         F.count_if(F.col("product_id").isNotNull() & F.col("known_product").isNull())
         .alias("line_unknown_product"))
     branch_counts = (branches.select("state_id")
-                     .join(_keys(states, "state_id", "known_state"), "state_id", "left")
+                     .join(_lookup_keys(states, "state_id", "known_state"), "state_id", "left")
                      .agg(F.count_if(F.col("state_id").isNull()).alias("branch_null_state"),
                           F.count_if(F.col("state_id").isNotNull() & F.col("known_state").isNull())
                           .alias("branch_unknown_state")))
     state_counts = (states.select("country_id")
-                    .join(_keys(countries, "country_id", "known_country"), "country_id", "left")
+                    .join(_lookup_keys(countries, "country_id", "known_country"), "country_id", "left")
                     .agg(F.count_if(F.col("known_country").isNull()).alias("state_unknown_country")))
     parts = [
         _unpivot(order_counts, ["order_without_lines", "order_null_branch", "order_unknown_branch"]),
@@ -73,7 +80,7 @@ def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 def unmatched_item_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Lines with no order row ('no_order') or with a null or unknown product ('no_product')."""
     flagged = (items.join(_keys(orders, "order_id", "has_order"), "order_id", "left")
-               .join(_keys(products, "product_id", "known_product"), "product_id", "left"))
+               .join(_lookup_keys(products, "product_id", "known_product"), "product_id", "left"))
     reason = (F.when(F.col("has_order").isNull(), "no_order")
               .when(F.col("known_product").isNull(), "no_product"))
     return (flagged.withColumn("reason", reason).where(F.col("reason").isNotNull())
