@@ -103,19 +103,28 @@ def yearly_branch_sales(spark: SparkSession, root: str) -> DataFrame:
     return reports.yearly_branch_sales(_sales(spark, root))
 
 
+def _by_status(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """Publish a by-status report partitioned by status and return it as read back."""
+    return storage.publish(report, f"{run_dir(spark, name)}/{name}", partition_by=["status"])
+
+
 def product_sales_by_status(spark: SparkSession, root: str) -> DataFrame:
-    """Product sales split by raw order status, so completed sales read apart from the rest."""
-    return reports.product_sales(_sales(spark, root), by_status=True)
+    """Product sales split by raw order status, so completed sales read apart from the
+    rest; published partitioned by status."""
+    return _by_status(spark, "product_sales_by_status",
+                      reports.product_sales(_sales(spark, root), by_status=True))
 
 
 def country_sales_by_status(spark: SparkSession, root: str) -> DataFrame:
-    """Country sales split by raw order status."""
-    return reports.country_sales(_sales(spark, root), by_status=True)
+    """Country sales split by raw order status; published partitioned by status."""
+    return _by_status(spark, "country_sales_by_status",
+                      reports.country_sales(_sales(spark, root), by_status=True))
 
 
 def yearly_branch_sales_by_status(spark: SparkSession, root: str) -> DataFrame:
-    """Yearly branch sales split by raw order status."""
-    return reports.yearly_branch_sales(_sales(spark, root), by_status=True)
+    """Yearly branch sales split by raw order status; published partitioned by status."""
+    return _by_status(spark, "yearly_branch_sales_by_status",
+                      reports.yearly_branch_sales(_sales(spark, root), by_status=True))
 
 
 def country_sales_order_grain(spark: SparkSession, root: str) -> DataFrame:

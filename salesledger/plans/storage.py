@@ -74,3 +74,10 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 def row_count(spark: SparkSession, path: str) -> DataFrame:
     """One row, ``rows``: the number of rows stored at ``path`` (Parquet footers only)."""
     return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` (replacing it) and return the table as read back, with
+    ``df``'s own column order and types."""
+    write_table(df, path, partition_by=partition_by)
+    return read_back(df.sparkSession, path, df.schema)
