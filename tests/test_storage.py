@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from salesledger import schemas
 from salesledger.plans import backfill, storage, upsert
 from salesledger.plans.consolidation_run import RunLayout, run_consolidation
-from salesledger.plans.snapshots import load_lookup_snapshots
+from salesledger.plans.snapshots import load_lookup_snapshots, read_snapshot
 from tests.builders import PRODUCTS, item, order, tables
 
 
@@ -87,3 +87,15 @@ def test_upsert_snapshots_reapply_without_change(spark, scratch):
     upsert.upsert_orders(spark, table, batch)
     assert upsert.committed_snapshots(spark, table) == [1, 2]
     assert upsert.read_current(spark, table).collect() == batch.collect()
+
+
+def test_snapshots_replace_the_previous_copy_and_keep_types(spark, scratch):
+    first = spark.createDataFrame(PRODUCTS, schemas.PRODUCTS)
+    second = spark.createDataFrame(PRODUCTS[:2], schemas.PRODUCTS)
+    silver = f"{scratch}/silver"
+    load_lookup_snapshots(spark, {"products": first}, [f"{scratch}/raw/products.parquet"], silver)
+    counts = load_lookup_snapshots(spark, {"products": second}, [f"{scratch}/raw/products.parquet"], silver)
+    assert [(r.table_name, r.rows) for r in counts.collect()] == [("products", 2)]
+    snap = read_snapshot(spark, silver, "products")
+    assert [(f.name, f.dataType) for f in snap.schema] == [(f.name, f.dataType) for f in schemas.PRODUCTS]
+    assert sorted(snap.collect()) == sorted(second.collect())
