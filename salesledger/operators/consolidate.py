@@ -9,7 +9,6 @@ twice multiplies its lines. ``orphan_report`` makes those drops visible.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from salesledger.functions import line_uid, order_month, order_year, round_money
 from salesledger.operators.lookups import checked_broadcast
