@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesledger.llm.storage import in_small_batches
+
 # Tags that end the text block before them.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -186,4 +188,4 @@ def with_main_text(pages: DataFrame, model: MainTextModel) -> DataFrame:
                 yield pa.record_batch([part.column(0).cast(pa.int64()), part.column(1).cast(pa.string()), pa.array(texts, pa.string()),
                                        pa.array(map(len, texts), pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
-    return pages.select("page_id", F.col("url"), "html").mapInArrow(run, "page_id long, url string, text string, n_chars long")
+    return in_small_batches(pages).select("page_id", F.col("url"), "html").mapInArrow(run, "page_id long, url string, text string, n_chars long")

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesledger.llm.storage import in_small_batches
 from salesledger.llm.words import BASE, WINDOW_BASE, blocks, range_hashes
 
 PHRASE_WORDS, SECTION_PARAGRAPHS = 4, 8  # mean sizes
@@ -88,7 +89,7 @@ def with_fingerprints(docs: DataFrame) -> DataFrame:
         for batch in batches:
             yield pa.record_batch([batch.column(0).cast(pa.int64()), pa.array(fingerprint_texts(batch.column(1)), pa.string())], names=["doc_id", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint string")
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint string")
 
 
 def _compared(table: pa.Table) -> pa.Table:
@@ -129,6 +130,6 @@ def edit_report(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     least = F.lit(-(1 << 62)).cast("long")
     also = F.create_map(*[F.lit(x) for pair in above.items() for x in pair])[F.col("doc_id")] if above else F.lit(None).cast("int")
     copy = F.struct(also.alias("range"), least.alias("place"), F.lit(False).alias("own"))
-    sent = docs.select("doc_id", "text", F.explode(F.when(also.isNull(), F.array(own)).otherwise(F.array(own, copy))).alias("to"))
+    sent = in_small_batches(docs).select("doc_id", "text", F.explode(F.when(also.isNull(), F.array(own)).otherwise(F.array(own, copy))).alias("to"))
     return sent.select("doc_id", "text", "to.*").groupBy("range").applyInArrow(
         _compared, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")

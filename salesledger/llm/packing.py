@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesledger.llm.storage import settled
+from salesledger.llm.storage import in_small_batches, settled
 
 CACHED_WORDS = 1_500_000  # words, and parts of words, whose ids a task remembers
 
@@ -124,7 +124,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int =
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     names = [c.split()[0] for c in schema.split(", ")]
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
 def _patterns(lengths: np.ndarray, counts: np.ndarray, capacity: int, most: int = 40_000) -> np.ndarray:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesledger.llm.storage import settled
+from salesledger.llm.storage import in_small_batches, settled
 from salesledger.llm.words import Block, blocks, counts_between, line_and_word_counts
 
 FEATURES = ("bias", "few_words", "symbols", "capitals", "marks", "digits", "repeated_words", "much_repeated",
@@ -61,7 +61,7 @@ def with_features(docs: DataFrame) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(np.arange(0, found.size + 1, len(FEATURES), dtype=np.int32)), pa.array(found.ravel()))
             yield pa.record_batch([batch.column(0).cast(pa.int64()), lists], names=["doc_id", "features"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, features array<double>")
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, features array<double>")
 
 
 @dataclass(frozen=True)

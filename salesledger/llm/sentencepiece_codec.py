@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from salesledger.llm.storage import in_small_batches
 from salesledger.llm.words import BASE, mixed
 
 CACHED_WORDS = 1_000_000
@@ -190,7 +191,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
                 yield pa.record_batch([part.column(0).cast(pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found))),
                                        pa.array([codec.decode(x) for x in found], pa.string())], names=["doc_id", "ids", "decoded"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
 
 
 def encoding_report(docs: DataFrame, model: bytes) -> DataFrame:

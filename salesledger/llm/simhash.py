@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesledger.llm.components import connected_components
-from salesledger.llm.storage import settled
+from salesledger.llm.storage import in_small_batches, settled
 
 COMPARED_AT_ONCE = 1 << 21  # pairs of fingerprints held in memory
 
@@ -45,7 +45,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFrame
             found = np.array([text_fingerprint(x.as_py(), shingle, seed) for x in batch.column(1)], np.uint64)
             yield pa.record_batch([batch.column(0).cast(pa.int64()), pa.array(found.view(np.int64))], names=["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
 
 
 def _near_links(own: np.ndarray, other: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

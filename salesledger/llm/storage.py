@@ -15,3 +15,16 @@ def settled(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def in_small_batches(docs: DataFrame, rows: int = 1000) -> DataFrame:
+    """``docs``, with its session set to hand Python at most ``rows`` rows at a time.
+
+    Spark's own 10,000 rows suit numbers; as many long texts would crowd a task's memory.
+    A smaller setting of the session stays.
+    """
+    conf = docs.sparkSession.conf
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= rows:
+        conf.set(name, str(rows))
+    return docs

@@ -16,9 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesledger.llm.storage import in_small_batches
 from salesledger.llm.words import blocks, mixed
 
-BATCH_WINDOWS = 1 << 20  # runs gathered before a task sends them on
+BATCH_WINDOWS = 1 << 19  # runs gathered before a task sends them on
 _SENT = "part int, known boolean, docs array<long>, sizes array<int>, hashes array<long>"
 _LISTS = pa.schema([("part", pa.int32()), ("known", pa.bool_()), ("docs", pa.list_(pa.int64())),
                     ("sizes", pa.list_(pa.int32())), ("hashes", pa.list_(pa.int64()))])
@@ -102,7 +103,7 @@ def repeated_runs(docs: DataFrame, window: int = 50, parts: int | None = None) -
     partition); raise it with the data so that one group fits in a task.
     """
     parts = parts or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sent = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(_sender(window, parts), _SENT)
+    sent = in_small_batches(docs).where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(_sender(window, parts), _SENT)
     found = sent.groupBy("part").applyInArrow(_repeats, "doc_id long, hashes array<long>")
     return found.groupBy("doc_id").agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
 
