@@ -27,6 +27,7 @@ from tokenizers import Tokenizer
 from salesledger.llm.storage import in_small_batches, settled
 
 CACHED_WORDS = 1_500_000  # words, and parts of words, whose ids a task remembers
+_ENDINGS = ".,!?;:"
 
 
 class WordEncoder:
@@ -39,8 +40,9 @@ class WordEncoder:
     def __init__(self, tokenizer: str):
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        letters = string.ascii_letters
-        self._letters_stay_whole = [p for p, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(letters)] == [letters]
+        sample = [string.ascii_letters, _ENDINGS]
+        self._letters_stand_apart = [p for p, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str("".join(sample))] == sample
+        self._written: dict[str, str] = {}
         self._words: dict[bytes, bytes] = {}
         self._parts: dict[str, bytes] = {}
 
@@ -50,6 +52,13 @@ class WordEncoder:
             ids = self._parts[part] = array("I", [t.id for t in self._tokenizer.model.tokenize(part)]).tobytes()
         return ids
 
+    def _letter(self, letter: str) -> str:
+        """A letter as the model's vocabulary writes it."""
+        found = self._written.get(letter)
+        if found is None:
+            found = self._written[letter] = "".join(p for p, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+        return found
+
     def _learn(self, words: list[bytes]) -> None:
         if len(self._words) > CACHED_WORDS:
             self._words = {}
@@ -66,8 +75,11 @@ class WordEncoder:
                 continue
             rest = []
             for key, word in zip(keys, plain, strict=True):
-                if self._letters_stay_whole and word.isascii() and word.isalpha():
-                    self._words[key] = self._part(word)
+                letters = word.rstrip(_ENDINGS)
+                if self._letters_stand_apart and letters.isalpha():
+                    ending = word[len(letters) :]
+                    self._words[key] = self._part(letters if letters.isascii() else "".join(map(self._letter, letters))) + (
+                        self._part(ending) if ending else b"")
                 else:
                     rest.append((key, word))
             if not rest:
