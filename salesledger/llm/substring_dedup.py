@@ -99,10 +99,10 @@ def _repeats(table: pa.Table) -> pa.Table:
 def repeated_runs(docs: DataFrame, window: int = 50, parts: int | None = None) -> DataFrame:
     """``doc_id`` and the hashes of its word runs that a document with a smaller id also holds.
 
-    Runs are dealt to ``parts`` groups by their hash (default: four for each shuffle
+    Runs are dealt to ``parts`` groups by their hash (default: two for each shuffle
     partition); raise it with the data so that one group fits in a task.
     """
-    parts = parts or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sent = in_small_batches(docs).where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(_sender(window, parts), _SENT)
     found = sent.groupBy("part").applyInArrow(_repeats, "doc_id long, hashes array<long>")
     return found.groupBy("doc_id").agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
