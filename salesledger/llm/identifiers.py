@@ -174,6 +174,8 @@ def mask_identifiers(docs: DataFrame) -> DataFrame:
     ends = F.concat(F.array(F.lit(0)), F.transform("_merged", lambda s: s["end"]))
     parts = F.transform("_merged", lambda s, i: F.concat(F.substring("text", ends[i] + 1, s["start"] - ends[i]), names[s["kind"]]))
     masked = F.concat(F.array_join(parts, ""), F.substring("text", F.element_at(ends, -1) + 1, F.length("text")))
-    text = F.coalesce("text", F.lit(""))
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_digest")), "left")
-    return joined.withColumn("_merged", merged).withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document")
+    rows = docs.select(rest, "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
+    joined = rows.join(found, F.col("document.doc_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), "left")
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked)
+    return joined.withColumn("_merged", merged).select(*[(text if c == "text" else F.col(f"document.`{c}`")).alias(c) for c in docs.columns])

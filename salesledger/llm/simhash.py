@@ -137,7 +137,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3) ->
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The rows of ``docs`` that stand for their near-duplicate group (its smallest ``doc_id``)."""
-    groups = near_duplicate_groups(docs, shingle, radius)
-    stays = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(stays, F.col("doc_id") == F.col("_kept"), "left_semi")
+    """The rows of ``docs`` that stand for their near-duplicate group (its smallest ``doc_id``).
+
+    Rows without a ``doc_id`` stay.
+    """
+    goes = near_duplicate_groups(docs, shingle, radius).where("doc_id <> component_id").select("doc_id")
+    return docs.join(goes, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
