@@ -19,8 +19,8 @@ from salesledger.session import run_dir
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the good labels in ``labels``."""
     good = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1")
-    bad = score_documents(docs, good).where("predicted = 0").select(F.col("doc_id").alias("_id"))
-    return docs.join(bad, F.col("doc_id") == F.col("_id"), "left_anti")
+    bad = score_documents(docs, good).where("predicted = 0").select("doc_id")
+    return docs.join(bad, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
