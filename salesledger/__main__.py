@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
         sales, audit = run_consolidation(spark, RunLayout.from_roots(args.input, args.silver, args.gold, args.audit))
         print(f"run {audit.run_id}: {len(audit.rows)} audit rows written to {args.audit}")
     else:
-        refuse_overlaps([f"{args.input.rstrip('/')}/{name}.parquet" for name in INPUTS], [args.output])
+        refuse_overlaps(spark, [f"{args.input.rstrip('/')}/{name}.parquet" for name in INPUTS], [args.output])
         write_table(getattr(jobs, args.name)(spark, args.input), args.output)
         print(f"{args.name} written to {args.output}")
 

@@ -1,8 +1,9 @@
 """Runnable jobs: each takes a session and the folder holding the input tables.
 
 These are the entry points a scheduler calls. Each reads the Parquet tables it needs
-from ``root`` (``{root}/{table}.parquet``) with declared schemas and returns a lazy
-DataFrame; nothing runs until the caller writes or collects it.
+from ``root`` (``{root}/{table}.parquet``) as their declared columns and returns a
+DataFrame. Most run when the caller writes or collects the result; jobs that write tables,
+fit models or need a latest date first do that work when called.
 """
 
 from __future__ import annotations
@@ -354,8 +355,8 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Daily units forecast per product for the four weeks after the cut-off (28 days
     before the latest order date), fitted only on data up to the cut-off."""
     orders = _orders(spark, root)
-    cutoff = orders.agg(F.date_sub(F.max("order_date"), forecast.HORIZON)).scalar()
-    return forecast.demand_forecast(cons.join_order_items(orders, _items(spark, root)), cutoff)
+    cutoff = orders.agg(F.date_sub(F.max("order_date"), forecast.HORIZON)).first()[0]
+    return forecast.demand_forecast(orders, _items(spark, root), cutoff)
 
 
 def branch_segmentation(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from salesledger.functions import line_uid, order_month, order_year, round_money
-from salesledger.operators.lookups import checked_broadcast
 from salesledger.schemas import CONSOLIDATED_COLUMNS
 from salesledger.sources.tables import SalesTables
 
@@ -27,12 +26,11 @@ JOINED_COLUMNS = [
 def branch_geography(branches: DataFrame, states: DataFrame, countries: DataFrame) -> DataFrame:
     """Each branch with its state and country names; unknown or null keys drop the branch.
 
-    States and countries are small fixed lists and are broadcast into the branch scan;
-    branches grow with the chain and are never hinted.
+    Spark broadcasts whichever side its files show to be small.
     """
     return (branches
-            .join(checked_broadcast(states), "state_id")
-            .join(checked_broadcast(countries), "country_id")
+            .join(states, "state_id")
+            .join(countries, "country_id")
             .select(*GEOGRAPHY_COLUMNS))
 
 
@@ -48,18 +46,15 @@ def join_order_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 def consolidate(tables: SalesTables) -> DataFrame:
     """The consolidated sales table (16 columns, one row per matching order row and line).
 
-    Plan: the branch geography (branches x broadcast states x broadcast countries, one row
-    per branch) is broadcast into the order scan when its row count is within the
-    broadcast bound, so orders of unknown branches leave before the one large join and
-    orders are shuffled only once, by order id, for the join with lines. That join runs
-    as a sort-merge join with adaptive skew splitting. Products, a fixed menu, are
-    broadcast into the joined rows. Money is rounded once, half away from zero.
+    Branches, states and countries join the orders one by one, so Spark knows each one's
+    size from its files and broadcasts it while it is small: orders of unknown branches
+    leave before the one large join, and orders are shuffled once, by order id, for the
+    join with lines. That join runs as a sort-merge join with adaptive skew splitting.
+    Products, a fixed menu, then join the same way. Money is rounded once, half away from zero.
     """
-    geo = checked_broadcast(branch_geography(tables.branches, tables.states, tables.countries)
-                            .select("branch_id", "branch", "state", "country"))
-    orders = tables.orders.drop("source_file", "received_at").join(geo, "branch_id")
+    orders = with_geography(tables.orders.drop("source_file", "received_at"), tables.branches, tables.states, tables.countries)
     lines = (orders.join(tables.items.drop("received_at"), "order_id")
-             .join(checked_broadcast(tables.products), "product_id"))
+             .join(tables.products, "product_id"))
     return lines.select(
         line_uid().alias("uid"), "channel", "order_date", "order_value", "delivery_address",
         round_money("delivery_fee").alias("delivery_fee"), "status", "quantity",
@@ -69,9 +64,12 @@ def consolidate(tables: SalesTables) -> DataFrame:
     ).select(*CONSOLIDATED_COLUMNS)
 
 
+def with_geography(orders: DataFrame, branches: DataFrame, states: DataFrame, countries: DataFrame) -> DataFrame:
+    """Order rows with branch, state and country names; unknown or null keys drop the row."""
+    return (orders.join(branches, "branch_id").join(states, "state_id")
+            .join(countries, "country_id").drop("state_id"))
+
+
 def located_orders(tables: SalesTables, orders: DataFrame | None = None) -> DataFrame:
     """Order rows whose branch, state and country are all found, with their names."""
-    geo = checked_broadcast(branch_geography(tables.branches, tables.states, tables.countries)
-                            .drop("state_id"))
-    base = tables.orders if orders is None else orders
-    return base.join(geo, "branch_id")
+    return with_geography(tables.orders if orders is None else orders, tables.branches, tables.states, tables.countries)

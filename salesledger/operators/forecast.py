@@ -1,54 +1,38 @@
 """Daily demand forecast per product for stock planning.
 
-Actual units are summed per product and order date over the order-line pairs; a day
-without pairs counts as 0. The forecast for each of the next ``horizon`` days after the
-cut-off is the median of the product's daily units over the ``lookback`` days up to the
-cut-off, zero days included. Line quantities carry typing outliers (999 units), which a
-mean would chase; the median is robust to them and minimises absolute error, the measure
-stock planning is judged on. Only data up to the cut-off is used.
-
-Work is bounded by the menu: the history grid has one row per product and lookback day.
+The forecast for each of the next ``horizon`` days after the cut-off is the product's mean
+daily units over the ``lookback`` days up to it, days without sales included. Each line
+counts 0 to ``MOST_UNITS`` units: hand-typed quantities hold errors such as 999, which a
+plain mean would chase. Only orders of those days are read, once, and joined to their lines.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HORIZON = 28
 LOOKBACK = 91
+MOST_UNITS = 10  # of one line; larger quantities are typing errors
 
 
-def daily_units(pairs: DataFrame) -> DataFrame:
-    """Units per (product_id, order_date) over order-line pairs with all three values."""
-    return (pairs.where(F.col("order_date").isNotNull() & F.col("product_id").isNotNull()
-                        & F.col("quantity").isNotNull())
-            .groupBy("product_id", "order_date").agg(F.sum("quantity").alias("units")))
-
-
-def demand_forecast(pairs: DataFrame, cutoff=None, horizon: int = HORIZON,
+def demand_forecast(orders: DataFrame, items: DataFrame, cutoff: dt.date | None, horizon: int = HORIZON,
                     lookback: int = LOOKBACK) -> DataFrame:
     """Forecast rows (product_id, forecast_date, forecast_units) for days cutoff+1..+horizon.
 
-    ``cutoff`` is a date or a date column; it defaults to ``horizon`` days before the
-    latest order date among the pairs. Products listed are those with units in the
-    ``horizon`` days up to the cut-off.
+    Products listed are those with units in the ``horizon`` days up to the cut-off. Without
+    a cut-off (no dated order) there is no forecast.
     """
-    units = daily_units(pairs)
-    if cutoff is None:
-        c = units.agg(F.date_sub(F.max("order_date"), horizon)).scalar()
-    elif isinstance(cutoff, F.Column):
-        c = cutoff
-    else:
-        c = F.lit(cutoff).cast("date")
-    recent = units.where((F.col("order_date") > F.date_sub(c, horizon)) & (F.col("order_date") <= c))
-    products = recent.select("product_id").distinct()
-    grid = products.select("product_id", F.explode(F.sequence(F.date_sub(c, lookback - 1), c))
-                           .alias("order_date"))
-    history = (grid.join(units, ["product_id", "order_date"], "left")
-               .select("product_id", F.coalesce("units", F.lit(0)).alias("units")))
-    level = history.groupBy("product_id").agg(F.median("units").alias("level"))
+    c = F.lit(cutoff).cast("date")
+    recent = orders.where(F.col("order_date").between(F.date_sub(c, lookback - 1), c)).select("order_id", "order_date")
+    lines = items.where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull()).select("order_id", "product_id", "quantity")
+    units = F.greatest(F.lit(0), F.least("quantity", F.lit(MOST_UNITS)))
+    level = (recent.join(lines, "order_id").groupBy("product_id")
+             .agg((F.sum(units) / lookback).alias("level"), F.max("order_date").alias("last_sold"))
+             .where(F.col("last_sold") > F.date_sub(c, horizon)))
     return level.select(
         "product_id",
         F.explode(F.sequence(F.date_add(c, 1), F.date_add(c, horizon))).alias("forecast_date"),
-        F.greatest(F.col("level").cast("double"), F.lit(0.0)).alias("forecast_units"))
+        F.col("level").alias("forecast_units"))

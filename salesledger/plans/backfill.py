@@ -3,7 +3,8 @@
 The consolidated table is stored partitioned by ``order_date``. A backfill recomputes
 only the lines of orders dated in the range (the date filter reaches the order scan)
 and replaces those dates' partitions with a dynamic partition overwrite, so every
-other date stays untouched and rerunning a range gives the same table. Rows are
+other date stays untouched and rerunning a range gives the same table. A date of the
+range that no longer has any line is overwritten with an empty partition. Rows are
 rebalanced by date before the write, which groups a date's rows into few files while
 adaptive execution still splits a date that holds a large share of the rows.
 """
@@ -27,10 +28,25 @@ def backfill_dates(tables: SalesTables, table_path: str, first: dt.date | str,
     in_range = F.col("order_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
     scoped = SalesTables(tables.orders.where(in_range), tables.items, tables.products,
                          tables.branches, tables.states, tables.countries)
-    (consolidate(scoped)
+    fresh = consolidate(scoped)
+    emptied = _stored_dates(tables.orders.sparkSession, table_path, first, last)
+    if emptied:
+        emptied -= {r["order_date"] for r in fresh.select("order_date").distinct().collect()}
+    (fresh
      .hint("rebalance", "order_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("order_date").parquet(table_path))
+    for day in sorted(emptied):
+        fresh.drop("order_date").limit(0).write.mode("overwrite").parquet(f"{table_path}/order_date={day}")
+
+
+def _stored_dates(spark: SparkSession, table_path: str, first: dt.date | str, last: dt.date | str) -> set[dt.date]:
+    """Dates from ``first`` to ``last`` that the table holds, at most one for each day of the range."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return set()
+    in_range = F.col("order_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    return {r["order_date"] for r in read_consolidated(spark, table_path).where(in_range).select("order_date").distinct().collect()}
 
 
 def read_consolidated(spark: SparkSession, table_path: str) -> DataFrame:

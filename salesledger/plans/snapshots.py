@@ -17,7 +17,7 @@ def load_lookup_snapshots(spark: SparkSession, sources: dict[str, DataFrame],
     Writing over a source location is refused before anything is written.
     """
     targets = {name: f"{silver.rstrip('/')}/{name}" for name in sources}
-    refuse_overlaps(source_paths, list(targets.values()))
+    refuse_overlaps(spark, source_paths, list(targets.values()))
     for name, df in sources.items():
         write_table(df, targets[name])
     counts = [read_back(spark, path, INPUTS[name]).agg(

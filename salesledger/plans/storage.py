@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -13,34 +10,35 @@ class OverlappingPathError(ValueError):
     """An output location equals, contains or lies inside an input location."""
 
 
-def _normalize(path: str) -> tuple[str, str]:
-    parsed = urlparse(path)
-    scheme = parsed.scheme or "file"
-    location = (parsed.netloc + parsed.path) if parsed.scheme else path
-    return scheme, "/" + location.strip("/")
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The full address of ``path``: file system, absolute folder, no ``..`` or double slashes."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    home = hadoop.FileSystem.get(conf).getWorkingDirectory()
+    uri = hadoop.Path(path).makeQualified(hadoop.FileSystem.getDefaultUri(conf), home).toUri().normalize()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath().rstrip('/')}"
 
 
 def _nested(a: str, b: str) -> bool:
-    """True when ``a`` equals ``b`` or one lies inside the other."""
-    (sa, pa), (sb, pb) = _normalize(a), _normalize(b)
-    if sa != sb:
-        return False
-    return pa == pb or pa.startswith(pb + "/") or pb.startswith(pa + "/")
+    """True when the full address ``a`` equals ``b`` or one lies inside the other."""
+    return a == b or a.startswith(b + "/") or b.startswith(a + "/")
 
 
-def refuse_overlaps(inputs: list[str], outputs: list[str]) -> None:
+def refuse_overlaps(spark: SparkSession, inputs: list[str], outputs: list[str]) -> None:
     """Raise before anything is written if an output and an input overlap.
 
     Overwriting a folder that holds inputs still to be read deletes them first; a parent
-    folder of an input is refused for the same reason.
+    folder of an input is refused for the same reason. Paths are compared as the session's
+    file systems resolve them, so another spelling of the same place is the same place.
     """
+    full = {path: _qualified(spark, path) for path in [*inputs, *outputs]}
     for out in outputs:
         for src in inputs:
-            if _nested(out, src):
+            if _nested(full[out], full[src]):
                 raise OverlappingPathError(f"output {out!r} overlaps input {src!r}")
     for i, a in enumerate(outputs):
         for b in outputs[i + 1:]:
-            if _nested(a, b):
+            if _nested(full[a], full[b]):
                 raise OverlappingPathError(f"outputs {a!r} and {b!r} overlap")
 
 
@@ -71,9 +69,9 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def row_count(spark: SparkSession, path: str) -> DataFrame:
-    """One row, ``rows``: the number of rows stored at ``path`` (Parquet footers only)."""
-    return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+def row_count(spark: SparkSession, path: str) -> int:
+    """The number of rows stored at ``path``, from the Parquet footers."""
+    return spark.read.parquet(path).count()
 
 
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

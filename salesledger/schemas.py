@@ -1,7 +1,6 @@
 """Declared schemas of the six input tables and of the consolidated sales table.
 
-Inputs are read with these schemas instead of inferring types, so a changed file is
-caught at read time and money stays exact as decimal(18,4).
+Inputs are read as these columns and types: a file without one of them is refused, and money stays exact as decimal(18,4).
 """
 
 from __future__ import annotations

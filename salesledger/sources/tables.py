@@ -16,13 +16,13 @@ def conform(df: DataFrame, schema) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``{root}/{name}.parquet`` with the table's declared schema.
+    """Read ``{root}/{name}.parquet`` as the table's declared columns and types.
 
-    Declaring the schema skips footer-based schema inference, which otherwise costs a
-    metadata read per table on every job.
+    The file's own columns are looked at first: one that is missing stops the job with an
+    error that names it, where a declared schema alone would read nulls.
     """
     schema = INPUTS[name]
-    return conform(spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet"), schema)
+    return conform(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"), schema)
 
 
 @dataclass(frozen=True)

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesledger.functions import line_uid, order_month, order_year, round_money
-from salesledger.operators.consolidate import branch_geography
-from salesledger.operators.lookups import checked_broadcast
+from salesledger.operators.consolidate import with_geography
 from salesledger.schemas import BRANCH_ORDERS, CONSOLIDATED_COLUMNS, ORDER_ITEMS
 from salesledger.streaming.common import FILES_PER_BATCH, append_files, file_stream
 
@@ -26,17 +25,15 @@ def consolidate_streams(spark: SparkSession, orders_landing: str, items_landing:
                         window_hours: int = 24, lateness: str = "1 hour",
                         files_per_batch: int | None = FILES_PER_BATCH) -> None:
     """Append every newly completed (order row, line) pair, with names, to ``table_dir``."""
-    geo = checked_broadcast(branch_geography(branches, states, countries)
-                            .select("branch_id", "branch", "state", "country"))
     orders = (file_stream(spark, orders_landing, BRANCH_ORDERS, files_per_batch=files_per_batch)
               .withColumnRenamed("received_at", "order_received_at").drop("source_file")
-              .withWatermark("order_received_at", lateness)
-              .join(geo, "branch_id"))
+              .withWatermark("order_received_at", lateness))
+    orders = with_geography(orders, branches, states, countries)
     items = (file_stream(spark, items_landing, ORDER_ITEMS, files_per_batch=files_per_batch)
              .withColumnRenamed("received_at", "item_received_at")
              .withColumnRenamed("order_id", "item_order_id")
              .withWatermark("item_received_at", lateness)
-             .join(checked_broadcast(products), "product_id"))
+             .join(products, "product_id"))
     window = F.expr(f"INTERVAL {int(window_hours)} HOURS")
     pairs = orders.join(items, (F.col("order_id") == F.col("item_order_id"))
                         & F.col("item_received_at").between(F.col("order_received_at") - window,

@@ -27,10 +27,13 @@ RESULT = T.StructType([
 ])
 
 
+_DAY = 86_400_000_000  # microseconds
+
+
 def _on_time(grace_days: int) -> F.Column:
-    delay = F.unix_seconds("received_at") - F.unix_date("order_date").cast("long") * 86400
+    delay = F.unix_micros("received_at") - F.unix_date("order_date").cast("long") * _DAY
     return (F.col("branch_id").isNotNull() & F.col("order_date").isNotNull()
-            & (delay <= grace_days * 86400))
+            & (delay <= grace_days * _DAY))
 
 
 def track_daily_revenue(spark: SparkSession, landing: str, updates_dir: str, late_dir: str,

@@ -37,6 +37,7 @@ def test_run_audit_matches_exact_counts(spark, data_dir, scratch):
         ("write", "country_sales_rows"): f"SELECT count(*) FROM ({reference_sql('country_sales')})",
         ("write", "yearly_branch_sales_rows"): f"SELECT count(*) FROM ({reference_sql('yearly_branch_sales')})",
     }
+    expect |= {("write", f"{t}_rows"): f"SELECT count(*) FROM {t}" for t in ("products", "branches", "states", "countries")}
     assert set(audit) == set(expect)
     for key, sql in expect.items():
         assert audit[key] == duckdb_rows(root, sql)[1][0][0], key

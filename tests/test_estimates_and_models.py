@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import duckdb
 import pytest
 
-from salesledger import jobs
+from salesledger import jobs, schemas
+from salesledger.operators.segmentation import branch_segmentation
+from tests.builders import item, order, tables
 
 SCALES = ["sf0.01", "odd"]
 
@@ -85,10 +89,30 @@ def test_demand_forecast_beats_last_week(spark, data_dir, scale):
     assert ours / total < naive / total
 
 
-def test_branch_segmentation_lists_each_branch_once(spark, data_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_demand_forecast_total_is_near_the_units_sold(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    forecast = sum(r.forecast_units for r in jobs.demand_forecast(spark, root).collect())
+    sold = _exact(root, """SELECT sum(greatest(0, least(10, i.quantity))) FROM branch_orders o JOIN order_items i USING (order_id)
+                           WHERE i.product_id IS NOT NULL AND o.order_date > (SELECT max(order_date) - 28 FROM branch_orders)""")[0][0]
+    assert abs(forecast - float(sold)) <= 0.4 * float(sold)
+
+
+def test_branch_segmentation_lists_each_known_branch_once(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     rows = jobs.branch_segmentation(spark, root).collect()
     ids = [r.branch_id for r in rows]
-    senders = {b for (b,) in _exact(root, "SELECT DISTINCT branch_id FROM branch_orders WHERE branch_id IS NOT NULL AND order_date IS NOT NULL")}
+    senders = {b for (b,) in _exact(root, "SELECT DISTINCT branch_id FROM branch_orders JOIN branches USING (branch_id) WHERE order_date IS NOT NULL")}
     assert len(ids) == len(set(ids)) and set(ids) == senders
-    assert {r.segment for r in rows} <= set(range(4))
+    assert len({r.segment for r in rows}) >= 3
+
+
+def test_branch_segmentation_separates_two_kinds_of_branches(spark):
+    # Six made-up branches: half sell product 1 on one weekday, half product 2 on another.
+    days = [dt.date(2024, 3, 4), dt.date(2024, 3, 9)]
+    orders = [order(b, 100 * b + n, day=days[b % 2]) for b in range(6) for n in range(5)]
+    lines = [item(100 * b + n, 1, 1 + b % 2) for b in range(6) for n in range(5)]
+    branches = spark.createDataFrame([(b, f"B{b}", 100) for b in range(6)], schemas.BRANCHES)
+    t = tables(spark, orders, lines)
+    found = {r.branch_id: r.segment for r in branch_segmentation(t.orders, t.items, branches, segments=2).collect()}
+    assert found[0] == found[2] == found[4] != found[1] == found[3] == found[5]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import time
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,17 +13,23 @@ from salesledger import schemas
 from salesledger.plans import backfill, storage, upsert
 from salesledger.plans.consolidation_run import RunLayout, run_consolidation
 from salesledger.plans.snapshots import load_lookup_snapshots, read_snapshot
+from salesledger.sources.tables import read_table
 from tests.builders import PRODUCTS, item, order, tables
 
 
-@pytest.mark.parametrize("out", ["/data/raw", "/data/raw/silver", "/data", "file:///data/raw/"])
-def test_overlapping_outputs_are_refused(out):
+@pytest.mark.parametrize("out", ["/data/raw", "/data/raw/silver", "/data", "file:///data/raw/", "/data//raw", "/data/x/../raw", "file:/data/raw"])
+def test_overlapping_outputs_are_refused(spark, out):
     with pytest.raises(storage.OverlappingPathError):
-        storage.refuse_overlaps(["/data/raw"], [out])
+        storage.refuse_overlaps(spark, ["/data/raw"], [out])
 
 
-def test_separate_outputs_are_accepted():
-    storage.refuse_overlaps(["/data/raw"], ["/data/raw2", "/data/silver"])
+def test_relative_output_is_compared_by_its_full_path(spark):
+    with pytest.raises(storage.OverlappingPathError):
+        storage.refuse_overlaps(spark, [f"{os.getcwd()}/raw"], ["raw"])
+
+
+def test_separate_outputs_are_accepted(spark):
+    storage.refuse_overlaps(spark, ["/data/raw"], ["/data/raw2", "/data/silver"])
 
 
 def test_create_only_refuses_existing_location_and_keeps_it(spark, scratch):
@@ -99,3 +107,40 @@ def test_snapshots_replace_the_previous_copy_and_keep_types(spark, scratch):
     snap = read_snapshot(spark, silver, "products")
     assert [(f.name, f.dataType) for f in snap.schema] == [(f.name, f.dataType) for f in schemas.PRODUCTS]
     assert sorted(snap.collect()) == sorted(second.collect())
+
+
+def test_backfill_moves_an_order_to_its_new_date(spark, scratch):
+    d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+    path = f"{scratch}/consolidated"
+    backfill.backfill_dates(tables(spark, [order(10, 1, day=d2)], [item(1, 1, 1)]), path, d1, d2)
+    backfill.backfill_dates(tables(spark, [order(10, 1, day=d1)], [item(1, 1, 1)]), path, d1, d2)
+    assert [r.order_date for r in backfill.read_consolidated(spark, path).collect()] == [d1]
+
+
+def test_run_without_lines_writes_all_outputs_and_counts(spark, scratch, monkeypatch):
+    raw = f"{scratch}/raw"
+    for name, df in tables(spark, [order(10, 1), order(11, 2, status="Pendente")], []).by_name().items():
+        df.write.parquet(f"{raw}/{name}.parquet")
+    layout = RunLayout.from_roots(raw, f"{scratch}/silver", f"{scratch}/gold", f"{scratch}/audit")
+    monkeypatch.setenv("TZ", "America/Sao_Paulo")
+    time.tzset()
+    try:
+        before = time.time()
+        sales, _ = run_consolidation(spark, layout)
+        assert sales.count() == 0
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    rows = spark.read.parquet(layout.audit).selectExpr("stage", "metric", "value", "unix_micros(logged_at) / 1e6 AS at").collect()
+    values = {(r.stage, r.metric): r.value for r in rows}
+    assert values[("read", "orders")] == 2 and values[("read", "pending")] == 1
+    assert values[("consolidate", "lines")] == 0 and values[("write", "product_sales_rows")] == 0
+    assert values[("write", "products_rows")] == len(PRODUCTS)
+    assert all(before - 1 <= r.at <= time.time() + 1 for r in rows)
+
+
+def test_input_without_a_declared_column_is_refused(spark, scratch):
+    t = tables(spark, [order(10, 1)], [item(1, 1, 1)])
+    t.orders.withColumnRenamed("order_value", "value").write.parquet(f"{scratch}/branch_orders.parquet")
+    with pytest.raises(AnalysisException, match="order_value"):
+        read_table(spark, scratch, "branch_orders")
