@@ -76,19 +76,28 @@ def _sender(window: int, parts: int):
     return run
 
 
-def _repeats(table: pa.Table) -> pa.Table:
-    """The runs of one part that a smaller document holds too, by document."""
-    out = []
-    for known in (False, True):
-        some = table.filter(pc.equal(table["known"], known))
-        flat = [some[c].combine_chunks().flatten().to_numpy() for c in ("hashes", "docs", "sizes")]
-        hashes, docs = flat[0], np.repeat(flat[1], flat[2])
-        if not known:
-            order, holder = _first_holders(hashes, docs)
-            later = docs[order] != holder
-            hashes, docs = hashes[order][later], docs[order][later]
-        out.append((hashes, docs))
-    hashes, docs = map(np.concatenate, zip(*out, strict=True))
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and, for each, its document."""
+    hashes, docs, sizes = (table[c].combine_chunks().flatten().to_numpy() for c in ("hashes", "docs", "sizes"))
+    return hashes, np.repeat(docs, sizes)
+
+
+def _repeats(parts: int):
+    def run(table: pa.Table) -> pa.Table:
+        """The runs of one part that a smaller document holds too, packed by groups of documents."""
+        settled = pc.equal(table["known"], True)
+        hashes, docs = _unpacked(table.filter(pc.invert(settled)))
+        order, holder = _first_holders(hashes, docs)
+        later = docs[order] != holder
+        known = _unpacked(table.filter(settled))
+        hashes, docs = (np.concatenate([x[order][later], y]) for x, y in zip((hashes, docs), known, strict=True))
+        return pa.Table.from_batches([_packed(hashes, docs, mixed(docs.view(np.uint64)) % np.uint64(parts), True)])
+
+    return run
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    hashes, docs = _unpacked(table)
     order = np.argsort(docs, kind="stable")
     hashes, docs = hashes[order], docs[order]
     new = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]]) if len(docs) else np.zeros(0, int)
@@ -104,8 +113,8 @@ def repeated_runs(docs: DataFrame, window: int = 50, parts: int | None = None) -
     """
     parts = parts or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sent = in_small_batches(docs).where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(_sender(window, parts), _SENT)
-    found = sent.groupBy("part").applyInArrow(_repeats, "doc_id long, hashes array<long>")
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+    found = sent.groupBy("part").applyInArrow(_repeats(parts), _SENT)
+    return found.groupBy("part").applyInArrow(_by_document, "doc_id long, hashes array<long>")
 
 
 def _remover(window: int, schema: pa.Schema | None = None):
