@@ -19,10 +19,10 @@ paths = st.lists(segment, min_size=1, max_size=4).map(lambda parts: "/" + "/".jo
 
 
 @given(paths, paths)
-def test_overlap_guard_matches_path_nesting(src, out):
+def test_overlap_guard_matches_path_nesting(spark, src, out):
     nested = out == src or out.startswith(src + "/") or src.startswith(out + "/")
     try:
-        refuse_overlaps([src], [out])
+        refuse_overlaps(spark, [src], [out])
         refused = False
     except OverlappingPathError:
         refused = True
