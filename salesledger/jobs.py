@@ -196,6 +196,12 @@ def average_ticket(spark: SparkSession, root: str) -> DataFrame:
     return branch_metrics.average_ticket(_current(spark, root, "channel", "order_value"))
 
 
+def basket_value_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Mean lines and value per current order by country and channel, for pricing per channel."""
+    located = cons.located_orders(read_tables(spark, root), _current(spark, root, "channel", "order_value"))
+    return branch_metrics.basket_value_by_channel(located, _items(spark, root))
+
+
 def delivery_fee_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries and delivery-fee income per state and year."""
     return branch_metrics.delivery_fee_by_state(

@@ -51,6 +51,19 @@ def channel_mix(current: DataFrame) -> DataFrame:
     return per_channel.withColumn("order_share", F.col("orders") / branch_total)
 
 
+def basket_value_by_channel(located: DataFrame, items: DataFrame) -> DataFrame:
+    """Mean distinct lines and mean value per order by country and channel.
+
+    ``located`` holds current orders with their country's name. An order without lines
+    counts 0 lines; missing order values are left out of the mean.
+    """
+    lines = items.groupBy("order_id").agg(F.count_distinct("item_id").alias("lines"))
+    return (located.select("order_id", "country", "channel", "order_value").join(lines, "order_id", "left")
+            .groupBy("country", "channel")
+            .agg(F.count(F.lit(1)).alias("orders"), F.avg(F.coalesce("lines", F.lit(0))).alias("mean_lines"),
+                 (F.sum("order_value").cast("double") / F.nullif(F.count("order_value"), F.lit(0))).alias("mean_value")))
+
+
 def average_ticket(current: DataFrame) -> DataFrame:
     """Mean order value per branch and channel (exact decimal sum, then one division)."""
     return (current.where(F.col("branch_id").isNotNull() & F.col("order_value").isNotNull())
