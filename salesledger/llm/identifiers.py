@@ -30,8 +30,10 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-# A token with a digit or an at sign, for what the patterns above do not know.
-TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+# A token with a digit or an at sign, for what the patterns above do not know. White space is
+# spelled out: with \s inside a negated class, Java's search takes seven times as long.
+_SPACE = r" \t\n\x0B\f\r"
+TOKEN = rf"(?<![^{_SPACE}])[^{_SPACE}0-9@]*+[0-9@][^{_SPACE}]*+"
 _SPANS = "array<struct<kind:int,start:int,end:int,value:string>>"
 
 
