@@ -9,10 +9,10 @@ from salesledger.functions.columns import (
     line_uid,
     order_month,
     order_year,
-    round_money,
+    round_money, utc_date, utc_hour,
 )
 
 __all__ = [
     "CANCELLED", "COMPLETED", "KNOWN_STATUSES", "PENDING", "is_status", "line_uid",
-    "order_month", "order_year", "round_money",
+    "order_month", "order_year", "round_money", "utc_date", "utc_hour",
 ]

@@ -45,3 +45,13 @@ def order_month(c="order_date") -> Column:
 def is_status(value: str, c="status") -> Column:
     """Exact, case- and blank-sensitive status match; a null status never matches."""
     return F.coalesce(_col(c) == F.lit(value), F.lit(False))
+
+
+def utc_date(c) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
+
+
+def utc_hour(c) -> Column:
+    """The UTC hour of a timestamp, 0 to 23."""
+    return (F.floor(F.unix_seconds(_col(c)) / 3600) % 24).cast("int")

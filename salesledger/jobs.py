@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesledger.operators import (
-    affinity, anomalies, approx, branch_metrics, consolidate as cons, counts, current, forecast,
-    labels, quality, rankings, reports, segmentation,
+    affinity, anomalies, approx, branch_metrics, consolidate as cons, counts, current, deliveries,
+    forecast, kitchen, labels, quality, rankings, reports, segmentation, stock,
 )
 from salesledger.plans import audit, backfill, consolidation_run, snapshots, storage, upsert
-from salesledger.schemas import CONSOLIDATED, INPUTS, LOOKUPS
+from salesledger.schemas import CONSOLIDATED, INPUTS, LOOKUPS, ORDER_HISTORY
 from salesledger.session import run_dir
 from salesledger.sources.tables import read_table, read_tables
 
@@ -40,6 +40,11 @@ def _current(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     return current.current_orders(_orders(spark, root), list(columns))
 
 
+def _deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows of the daily files and of the corrections sent after a month closed."""
+    return _orders(spark, root).unionByName(read_table(spark, root, "closing_corrections"))
+
+
 # Consolidation and its building blocks.
 
 def consolidated_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -372,6 +377,45 @@ def branch_segmentation(spark: SparkSession, root: str) -> DataFrame:
                                             read_table(spark, root, "branches"))
 
 
+# Later deliveries, busy hours and stock.
+
+def refund_watch(spark: SparkSession, root: str) -> DataFrame:
+    """Orders re-sent from completed to cancelled, per branch and month, for fraud review."""
+    return deliveries.refund_watch(_deliveries(spark, root))
+
+
+def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Each branch's completed revenue as known at the month's close, and after all deliveries."""
+    return deliveries.month_close_restatement(_deliveries(spark, root))
+
+
+def hourly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue per branch and hour of the day, to see when each branch earns its money."""
+    orders = _current(spark, root, "order_value").where(F.col("branch_id").isNotNull())
+    return kitchen.hourly_sales(orders, read_table(spark, root, "order_times"))
+
+
+def peak_hour_staffing(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and most orders open at once per branch, weekday and hour, for staffing."""
+    return kitchen.peak_hour_staffing(read_table(spark, root, "order_times"))
+
+
+def branch_stock_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Units of each product that every branch should hold to cover a week's demand."""
+    return stock.branch_stock_plan(_current(spark, root, "order_date", "status"), _orders(spark, root), _items(spark, root),
+                                   read_table(spark, root, "branches"), read_table(spark, root, "products"))
+
+
+def stockout_suspects(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches in which a branch sold none of a product that it usually sells."""
+    return stock.stockout_suspects(_orders(spark, root), _items(spark, root))
+
+
+def line_price_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines whose unit price is far from the product's usual one, hinting at typing errors."""
+    return stock.line_price_alerts(_items(spark, root))
+
+
 # Jobs that write: each uses a fresh folder under the session's checkpoint folder and
 # returns what it reads back from its outputs.
 
@@ -436,3 +480,17 @@ def order_upsert(spark: SparkSession, root: str) -> DataFrame:
     for batch in batches + batches[-1:]:
         upsert.upsert_orders(spark, table_dir, batch)
     return upsert.read_current(spark, table_dir)
+
+
+def order_history(spark: SparkSession, root: str) -> DataFrame:
+    """Record every delivered version of every order with the period in which it was valid, in
+    batches by received year with the last one applied twice, and return the stored table."""
+    rows = _deliveries(spark, root)
+    table_dir = f"{run_dir(spark, 'order-history')}/order_history"
+    span = rows.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).first()
+    if span["first"] is None:
+        return spark.createDataFrame([], ORDER_HISTORY)
+    years = list(range(span["first"].year, span["last"].year + 1))
+    for year in years + years[-1:]:
+        upsert.record_versions(spark, table_dir, rows.where(F.year("received_at") == year))
+    return upsert.read_history(spark, table_dir)

@@ -1,7 +1,7 @@
-"""The current-orders table: delivered rows merged by (branch, order number).
+"""The current-orders and order-history tables: delivered rows merged by (branch, order number).
 
 Each merge reads the latest complete snapshot and the new batch, keeps the latest
-delivery per key (see ``operators.current``) and writes a new numbered snapshot. A
+delivery per key (see ``operators.current``), or all with their periods (see ``operators.deliveries``), and writes a new numbered snapshot. A
 snapshot counts only once its write committed (``_SUCCESS`` present), so a merge
 interrupted by a lost executor or driver leaves the previous snapshot current, and
 the merge can simply run again. Old snapshots stay readable until removed by the owner.
@@ -9,11 +9,15 @@ the merge can simply run again. Old snapshots stay readable until removed by the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from salesledger.operators.current import merge_orders
+from salesledger.operators.deliveries import extend_history
 from salesledger.plans.storage import read_back
-from salesledger.schemas import BRANCH_ORDERS
+from salesledger.schemas import BRANCH_ORDERS, ORDER_HISTORY
 
 PREFIX = "snapshot="
 
@@ -37,18 +41,33 @@ def committed_snapshots(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(numbers)
 
 
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def read_current(spark: SparkSession, table_dir: str, schema: StructType = BRANCH_ORDERS) -> DataFrame | None:
     """The latest committed snapshot, or None before the first merge."""
     numbers = committed_snapshots(spark, table_dir)
     if not numbers:
         return None
-    return read_back(spark, f"{table_dir.rstrip('/')}/{PREFIX}{numbers[-1]:06d}", BRANCH_ORDERS)
+    return read_back(spark, f"{table_dir.rstrip('/')}/{PREFIX}{numbers[-1]:06d}", schema)
 
 
-def upsert_orders(spark: SparkSession, table_dir: str, batch: DataFrame) -> str:
-    """Merge ``batch`` into the current-orders table; return the new snapshot's path."""
+def _merge(spark: SparkSession, table_dir: str, batch: DataFrame, schema: StructType,
+           merged: Callable[[DataFrame | None, DataFrame], DataFrame]) -> str:
     numbers = committed_snapshots(spark, table_dir)
-    current = read_current(spark, table_dir)
+    current = read_current(spark, table_dir, schema)
     target = f"{table_dir.rstrip('/')}/{PREFIX}{(numbers[-1] + 1 if numbers else 1):06d}"
-    merge_orders(current, batch).write.mode("overwrite").parquet(target)
+    merged(current, batch).write.mode("overwrite").parquet(target)
     return target
+
+
+def upsert_orders(spark: SparkSession, table_dir: str, batch: DataFrame) -> str:
+    """Merge ``batch`` into the current-orders table; return the new snapshot's path."""
+    return _merge(spark, table_dir, batch, BRANCH_ORDERS, merge_orders)
+
+
+def record_versions(spark: SparkSession, table_dir: str, batch: DataFrame) -> str:
+    """Add the deliveries of ``batch`` to the order history; return the new snapshot's path."""
+    return _merge(spark, table_dir, batch, ORDER_HISTORY, extend_history)
+
+
+def read_history(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The order history after the last merge, or None before the first."""
+    return read_current(spark, table_dir, ORDER_HISTORY)

@@ -58,6 +58,15 @@ INPUTS = {
     "countries": COUNTRIES,
 }
 
+# Tables outside a consolidation: orders re-sent after their month closed, and the kitchen clock.
+OTHER_TABLES = {
+    "closing_corrections": BRANCH_ORDERS,
+    "order_times": _schema(("branch_id", T.LongType()), ("order_id", T.LongType()),
+                           ("ordered_at", T.TimestampType()), ("ready_at", T.TimestampType())),
+}
+
+ORDER_HISTORY = T.StructType([*BRANCH_ORDERS.fields, T.StructField("valid_to", T.TimestampType(), True)])
+
 LOOKUPS = ("products", "branches", "states", "countries")
 
 # The consolidated sales table, one row per (order row, order line) pair with names.

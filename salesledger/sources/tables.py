@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesledger.schemas import INPUTS
+from salesledger.schemas import INPUTS, OTHER_TABLES
 
 
 def conform(df: DataFrame, schema) -> DataFrame:
@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     The file's own columns are looked at first: one that is missing stops the job with an
     error that names it, where a declared schema alone would read nulls.
     """
-    schema = INPUTS[name]
+    schema = (INPUTS | OTHER_TABLES)[name]
     return conform(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"), schema)
 
 

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-from salesledger.schemas import INPUTS
+from salesledger.schemas import INPUTS, OTHER_TABLES
 
 SQL_ROOT = pathlib.Path(__file__).resolve().parent.parent / "salesledger"
 
@@ -40,7 +40,7 @@ def _norm(v):
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in INPUTS:
+    for name in INPUTS | OTHER_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     rel = con.sql(sql)
     return list(rel.columns), [tuple(_norm(v) for v in row) for row in rel.fetchall()]
