@@ -5,11 +5,11 @@ closes AS (
   FROM deliveries WHERE order_date IS NOT NULL),
 known AS (SELECT * FROM deliveries WHERE branch_id IS NOT NULL AND order_date IS NOT NULL),
 at_close AS (
-  SELECT month_start, branch_id, order_id, arg_max(struct_pack(d := order_date, s := status, v := order_value), (received_at, source_file)) AS last
+  SELECT month_start, branch_id, order_id, arg_max(struct_pack(d := order_date, s := status, v := order_value), (received_at, source_file, order_date, coalesce(status, ''), coalesce(order_value, -1e9::DECIMAL(18,4)))) AS last
   FROM closes JOIN known ON received_at::TIMESTAMP < close
   GROUP BY ALL),
 finally AS (
-  SELECT branch_id, order_id, arg_max(struct_pack(d := order_date, s := status, v := order_value), (received_at, source_file)) AS last
+  SELECT branch_id, order_id, arg_max(struct_pack(d := order_date, s := status, v := order_value), (received_at, source_file, order_date, coalesce(status, ''), coalesce(order_value, -1e9::DECIMAL(18,4)))) AS last
   FROM known GROUP BY ALL),
 both_states AS (
   SELECT branch_id, month_start, last.v AS closed, NULL AS latest FROM at_close

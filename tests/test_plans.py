@@ -9,7 +9,7 @@ import pytest
 from salesledger import jobs
 
 WRITING = {"create_only_sink", "dimension_snapshot_load", "sales_consolidation_run", "run_audit",
-           "daily_sales_backfill", "order_upsert", "branch_segmentation", "product_sales_by_status",
+           "daily_sales_backfill", "order_upsert", "order_history", "branch_segmentation", "product_sales_by_status",
            "country_sales_by_status", "yearly_branch_sales_by_status"}
 PLAIN = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                if not name.startswith("_") and fn.__module__ == jobs.__name__ and name not in WRITING)
