@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, card numbers and phone numbers that fixed patter
 the seeds. The words right before and after each seed become lexical patterns. Patterns and
 the number-like tokens that follow or precede them form a graph; scores pass from tokens to
 patterns and back for a few rounds. Tokens in contexts that nearly always hold one kind of
-identifier are then reported as that kind, though no fixed pattern knows their form.
+identifier are then reported as that kind, though no fixed pattern knows their form. A number
+written in groups, as in "030 1234 5678", is one token.
 
 Everything runs as Spark SQL expressions.
 """
@@ -34,6 +35,11 @@ PATTERNS = {
 # spelled out: with \s inside a negated class, Java's search takes seven times as long.
 _SPACE = r" \t\n\x0B\f\r"
 TOKEN = rf"(?<![^{_SPACE}])[^{_SPACE}0-9@]*+[0-9@][^{_SPACE}]*+"
+# What parts the groups of one number, and the groups before and after it. A comma or full stop
+# ends a number, a plus sign begins one, and wider gaps lie between columns.
+GROUP_GAP = r"^(?:[ \t]{1,3}| [/.-] )$"
+GROUP_BEFORE = r"^[\"'\[(]*+\+?[0-9()/.-]*[0-9)/-]$"
+GROUP_AFTER = r"^[0-9(/-][0-9()/.-]*+[^0-9A-Za-z@]*+$"
 _SPANS = "array<struct<kind:int,start:int,end:int,value:string>>"
 
 
@@ -59,21 +65,26 @@ def _holds(kind: str, span: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, pattern: str, kind: int) -> Column:
-    """All matches with their places (in characters, end exclusive), from the text between them."""
+def _matches(text: Column, pattern: str, kind: int, gap: str | None = None) -> Column:
+    """All matches with their places (in characters, end exclusive), from the text between them.
+
+    With ``gap``, ``near`` tells whether the text since the match before has that form.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["0"])
         end = start + F.length(pair["1"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["1"].alias("value"))
+        near = [pair["0"].rlike(gap).alias("near")] if gap else []
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["1"].alias("value"), *near)
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    none = F.array().cast(_SPANS.replace("value:string", "value:string,near:boolean") if gap else _SPANS)
+    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
     pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("0"), found.alias("1"))
     spans = F.aggregate(pairs, start, add, lambda s: s["spans"])
-    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(_SPANS))
+    return F.when(F.size(found) > 0, spans).otherwise(none)
 
 
 def base_spans(text: Column) -> Column:
@@ -81,13 +92,29 @@ def base_spans(text: Column) -> Column:
     return F.concat(*[F.filter(_matches(text, PATTERNS[k], i), partial(_holds, k)) for i, k in enumerate(KINDS)])
 
 
+def _numbers(text: Column, tokens: Column) -> Column:
+    """``tokens`` with the groups of one number made one; without those of under five digits and no at sign."""
+    def same(before: Column, after: Column) -> Column:
+        # A token left out between the two makes their distance larger than any gap.
+        return F.coalesce(after["near"] & (after["start"] - before["end"] <= 3)
+                          & before["value"].rlike(GROUP_BEFORE) & after["value"].rlike(GROUP_AFTER), F.lit(False))
+
+    firsts = F.filter(tokens, lambda t, i: ~same(F.get(tokens, i - 1), t))
+    lasts = F.filter(tokens, lambda t, i: ~same(t, F.get(tokens, i + 1)))
+
+    def whole(first: Column, last: Column) -> Column:
+        value = F.when(first["end"] == last["end"], first["value"]).otherwise(F.substring(text, first["start"] + 1, last["end"] - first["start"]))
+        return F.struct(first["kind"].alias("kind"), first["start"].alias("start"), last["end"].alias("end"), value.alias("value"))
+
+    return F.filter(F.zip_with(firsts, lasts, whole), lambda t: (F.length(_digits(t["value"])) >= 5) | t["value"].contains("@"))
+
+
 def _annotated(docs: DataFrame) -> DataFrame:
     """Fixed-pattern spans of each row, and every number-like token with the words beside it."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.col("doc_id"), F.xxhash64(text).alias("digest"), text.alias("text")).withColumn("base", base_spans(F.col("text")))
-    tokens = F.filter(_matches(F.col("text"), TOKEN, -1), lambda t: (
-        (F.length(_digits(t["value"])) >= 5) | t["value"].contains("@"))
-        & ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
+    tokens = F.filter(_matches(F.col("text"), TOKEN, -1, GROUP_GAP), lambda t: (
+        ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))))
 
     def beside(m: Column) -> Column:
         before = F.split(F.rtrim(F.translate(F.substring("text", F.greatest(F.lit(1), m["start"] - 39), F.least(m["start"], F.lit(40))), "\t\n\r", "   ")), " ")
@@ -95,7 +122,8 @@ def _annotated(docs: DataFrame) -> DataFrame:
         return F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"),
                         F.array(F.concat(F.lit("<"), F.lower(F.element_at(before, -1))), F.concat(F.lit(">"), F.lower(after[0]))).alias("cues"))
 
-    return rows.withColumn("tokens", tokens).select("doc_id", "digest", "base", F.transform(F.concat("base", "tokens"), beside).alias("mentions"))
+    numbers = _numbers(F.col("text"), F.col("tokens"))
+    return rows.withColumn("tokens", tokens).select("doc_id", "digest", "base", F.transform(F.concat("base", numbers), beside).alias("mentions"))
 
 
 def _confident_cues(mentions: DataFrame, rounds: int, min_seeds: int, min_confidence: float) -> DataFrame:

@@ -113,6 +113,17 @@ def test_fixed_patterns_and_learnt_contexts(spark):
     assert masked[1] is None and masked[6] == "😀 <PHONE>." and masked[8] == "ring tel: <PHONE> now" and masked[9] == "the 12345678 sold"
 
 
+def test_learnt_contexts_find_numbers_in_groups(spark):
+    # All numbers are made up for the test.
+    cases = {"ring tel: 030 1234 5678 now": "ring tel: <PHONE> now", "ring tel: (017) 555-7713, then": "ring tel: <PHONE> then",
+             "ring tel: 030 / 12 34 56.": "ring tel: <PHONE>", "the 030 1234 5678 sold": "the 030 1234 5678 sold",
+             "tel: 12 34\n030 1234": "tel: 12 34\n030 1234", "tel: 030 1234 +1 (017) 555-7713": "tel: <PHONE> <PHONE>",
+             "tel: 1234, 030 5678": "tel: 1234, 030 5678", "tel: 12 34": "tel: 12 34"}
+    rows = [*enumerate(cases), *((100 + i, f"words tel: +1 (017) 555-{1000 + i} more") for i in range(20))]
+    masked = identifiers.mask_identifiers(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 100")
+    assert [r.text for r in masked.orderBy("doc_id").collect()] == list(cases.values())
+
+
 def test_quality_of_held_out_documents(spark):
     rng = random.Random(11)
     good = {i: _prose(rng, 120) for i in range(300)}
