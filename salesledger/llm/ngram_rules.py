@@ -19,7 +19,6 @@ from salesledger.llm.storage import in_small_batches
 from salesledger.llm.words import Block, blocks, line_and_word_counts, mixed
 
 BINS = 1 << 13
-MAX_TRUSTED = 20_000  # trusted documents used at most; which ones depends on a hash of their id
 RULE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -40,8 +39,8 @@ def _ngram_bins(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def ngram_ratios(docs: DataFrame, trusted: DataFrame, size: int = 3) -> np.ndarray:
     """Log of each bin's share in trusted text over its share in all text, both smoothed by one."""
-    some = trusted.select(F.col("doc_id").alias("_id")).where("_id is not null").distinct().orderBy(F.xxhash64("_id"), "_id").limit(MAX_TRUSTED)
-    marked = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(some), F.col("doc_id") == F.col("_id"), "left").select(
+    known = trusted.select(F.col("doc_id").alias("_id")).distinct()
+    marked = in_small_batches(docs).select("doc_id", "text").join(known, F.col("doc_id") == F.col("_id"), "left").select(
         F.col("_id").isNotNull().alias("trusted"), "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -138,6 +138,11 @@ def test_quality_of_held_out_documents(spark):
     assert all(rules[i].kept for i in good) and not any(rules[i].kept for i in [*bad, 1000, 1001])
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(20_100).selectExpr("id AS doc_id", "concat('page ', id) AS text")
+    assert not ngram_rules.ngram_ratios(docs, docs).any()  # trusted text is all text
+
+
 def test_rule_counts(docs, texts):
     found = {r.doc_id: r for r in ngram_rules.apply_rules(docs, docs.limit(0)).collect()}
     for i, text in texts.items():
