@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceWriter, EqualNullSafe, EqualTo, Filter, In,
                                     InputPartition, IsNotNull, IsNull, WriterCommitMessage)
 
+from salesledger.llm.storage import in_small_batches
+
 SCHEMA = ("record_type string, record_id string, target_uri string, date string, payload_digest string, "
           "payload_length long, refers_to string, payload binary")
 # Where each column but the payload and its length comes from.
@@ -266,10 +268,17 @@ def _base32(hexadecimal: Column) -> Column:
 
 
 def archive_report(pages: DataFrame, path: str, least_bytes: int = 0) -> DataFrame:
-    """Write ``pages`` to archives under ``path`` and list the records read back from there."""
+    """Write ``pages`` to archives under ``path`` and list the records read back from there.
+
+    A response's length and digest are those of the payload in the archive. A revisit has no
+    payload, so its headers tell them.
+    """
     spark = pages.sparkSession
     register(spark)
     page_records(pages, least_bytes).write.format("warc").mode("append").save(path)
-    found = spark.read.format("warc").option("payload", "false").load(path)
-    return found.select(page_number(F.col("record_id")).alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest",
-                        "record_type", page_number(F.col("refers_to")).alias("refers_to"))
+    responses = in_small_batches(spark.read.format("warc").load(path)).where("record_type = 'response'").withColumns(
+        {"payload_length": F.octet_length("payload").cast("long"), "payload_digest": _base32(F.sha1("payload"))})
+    revisits = spark.read.format("warc").option("payload", "false").load(path).where("record_type = 'revisit'")
+    return responses.unionByName(revisits).select(
+        page_number(F.col("record_id")).alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest",
+        "record_type", page_number(F.col("refers_to")).alias("refers_to"))

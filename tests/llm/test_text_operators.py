@@ -236,6 +236,17 @@ def test_archives_round_trip(spark, tmp_path):
     assert {bytes(r.payload).decode() for r in records.where("record_type = 'response'").collect()} == {"same é", "", "x" * 300_000}
 
 
+def test_archive_report_reads_the_payloads(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a.example/", "<p>whole page</p>")], "page_id long, url string, html string")
+    report = warc.archive_report(pages, str(tmp_path))
+    (archive,) = [p for p in tmp_path.glob("*.warc.gz") if p.stat().st_size]
+    # The payload is cut on purpose, under headers that still describe the whole one.
+    (row,) = spark.read.format("warc").load(str(tmp_path)).collect()
+    archive.write_bytes(warc._member(warc.record_bytes(row.asDict() | {"payload": b"<p>whole"})))
+    found = report.first()
+    assert (found.payload_bytes, found.payload_digest) == (8, warc.payload_digest(b"<p>whole"))
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     ids = empty.select("doc_id")
     for found in (substring_dedup.passage_report(empty), simhash.near_duplicate_groups(empty), identifiers.identifier_report(empty),
