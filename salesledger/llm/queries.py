@@ -11,8 +11,11 @@ from salesledger.llm.merkle import edit_report
 from salesledger.llm.ngram_rules import apply_rules
 from salesledger.llm.packing import pack_documents
 from salesledger.llm.quality_classifier import quality_report
+from salesledger.llm.secret_scan import secret_report
 from salesledger.llm.sentencepiece_codec import encoding_report, read_model
 from salesledger.llm.simhash import near_duplicate_groups
+from salesledger.llm.source_divergence import source_divergence
+from salesledger.llm.spelling_variants import spelling_report
 from salesledger.llm.substring_dedup import passage_report
 from salesledger.llm.warc import archive_report
 from salesledger.session import run_dir
@@ -70,3 +73,18 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of every document, and a digest of what they decode to."""
     return encoding_report(_table(spark, root, "documents"), read_model())
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, keys and other secrets in every document, counted by kind and with their places."""
+    return secret_report(_table(spark, root, "documents"))
+
+
+def word_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Each longer word of all documents, typing errors added, with the common word it is a slip of."""
+    return spelling_report(_table(spark, root, "documents"))
+
+
+def source_vocabularies(spark: SparkSession, root: str) -> DataFrame:
+    """How each source's vocabulary differs from the others of its language, and its marking terms."""
+    return source_divergence(_table(spark, root, "documents"))
