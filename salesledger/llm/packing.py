@@ -65,14 +65,16 @@ class WordEncoder:
         if len(self._parts) > CACHED_WORDS:
             self._parts = {}
         own = self._tokenizer
-        for first in range(0, len(words), 64):
-            keys = words[first : first + 64]
-            some = [w.decode() for w in keys]
-            plain = own.normalizer.normalize_str(" ".join(some)).split(" ")
-            if len(plain) != len(some) or any(s in w for s in self._special for w in some if "<" in w):
-                for key, word in zip(keys, some, strict=True):  # special tokens or white space of another kind
-                    self._words[key] = array("I", own.encode(word, add_special_tokens=False).ids).tobytes()
-                continue
+        plain_words = []
+        for key in words:
+            word = key.decode()
+            if word.split() == [word] and not any(s in word for s in self._special):
+                plain_words.append(key)
+            else:  # special tokens, or white space of another kind, at which the tokenizer divides a word
+                self._words[key] = array("I", own.encode(word, add_special_tokens=False).ids).tobytes()
+        for first in range(0, len(plain_words), 64):
+            keys = plain_words[first : first + 64]
+            plain = own.normalizer.normalize_str(" ".join(k.decode() for k in keys)).split(" ")
             rest = []
             for key, word in zip(keys, plain, strict=True):
                 letters = word.rstrip(_ENDINGS)

@@ -188,6 +188,16 @@ def test_packed_sequences_hold_every_token_once(docs, texts):
     assert len(sequences) <= 1.02 * total / 64 + 1
 
 
+def test_ids_of_words_with_other_white_space():
+    """One encoder, many made-up texts with spaces that end words for the tokenizer but not for a split at blanks."""
+    own = packing.read_tokenizer()
+    encoder, tokenizer, rng = packing.WordEncoder(own), Tokenizer.from_str(own), random.Random(2)
+    parts = [*"aÉ1.\u00a0\u00a0\u3000\u2028\u2009\x85\u200b\x1c\u0301", "ber", "'s", "😀", "<|endoftext|>", "ﬁ"]
+    for _ in range(5000):
+        text = "".join("".join(rng.choices(parts, k=rng.randint(1, 5))) + rng.choice([" ", "\n", "\u00a0"]) for _ in range(rng.randint(0, 20)))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_sentencepiece_ids_and_round_trip(docs, texts):
     model = sentencepiece_codec.read_model()
     given = sentencepiece.SentencePieceProcessor(model_proto=model)
