@@ -39,7 +39,8 @@ def _ngram_bins(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def ngram_ratios(docs: DataFrame, trusted: DataFrame, size: int = 3) -> np.ndarray:
     """Log of each bin's share in trusted text over its share in all text, both smoothed by one."""
-    known = trusted.select(F.col("doc_id").alias("_id")).distinct()
+    # A merge join at every size: however many documents are trusted, no table of them goes to every task.
+    known = trusted.select(F.col("doc_id").alias("_id")).distinct().hint("merge")
     marked = in_small_batches(docs).select("doc_id", "text").join(known, F.col("doc_id") == F.col("_id"), "left").select(
         F.col("_id").isNotNull().alias("trusted"), "text")
 
