@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesledger.operators import (
     affinity, anomalies, approx, branch_metrics, consolidate as cons, counts, current, deliveries,
-    forecast, kitchen, labels, quality, rankings, reports, segmentation, stock,
+    forecast, kitchen, labels, quality, rankings, recommendations, reports, segmentation, stock,
 )
 from salesledger.plans import audit, backfill, consolidation_run, snapshots, storage, upsert
 from salesledger.schemas import CONSOLIDATED, INPUTS, LOOKUPS, ORDER_HISTORY
@@ -406,6 +406,12 @@ def branch_stock_plan(spark: SparkSession, root: str) -> DataFrame:
                                    read_table(spark, root, "branches"), read_table(spark, root, "products"))
 
 
+def menu_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products for each branch that it doesn't sell yet but probably would, best first."""
+    return recommendations.menu_recommendations(_orders(spark, root), _items(spark, root), read_table(spark, root, "branches"),
+                                                read_table(spark, root, "products"))
+
+
 def stockout_suspects(spark: SparkSession, root: str) -> DataFrame:
     """Stretches in which a branch sold none of a product that it usually sells."""
     return stock.stockout_suspects(_orders(spark, root), _items(spark, root))
