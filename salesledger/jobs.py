@@ -17,7 +17,7 @@ from salesledger.operators import (
     affinity, anomalies, approx, branch_metrics, consolidate as cons, counts, current, deliveries,
     forecast, kitchen, labels, quality, rankings, recommendations, reports, segmentation, stock,
 )
-from salesledger.plans import audit, backfill, consolidation_run, snapshots, storage, upsert
+from salesledger.plans import audit, backfill, consolidation_run, sales_totals, snapshots, storage, upsert
 from salesledger.schemas import CONSOLIDATED, INPUTS, LOOKUPS, ORDER_HISTORY
 from salesledger.session import run_dir
 from salesledger.sources.tables import read_table, read_tables
@@ -500,3 +500,16 @@ def order_history(spark: SparkSession, root: str) -> DataFrame:
     for year in years + years[-1:]:
         upsert.record_versions(spark, table_dir, rows.where(F.year("received_at") == year))
     return upsert.read_history(spark, table_dir)
+
+
+def sales_totals_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the daily sales totals current over batches of two received years, the last one given twice."""
+    rows, items = _deliveries(spark, root), _items(spark, root)
+    table_dir = f"{run_dir(spark, 'sales-totals')}/totals"
+    received = rows.select("received_at").union(items.select("received_at"))
+    span = received.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).first()
+    firsts = list(range(span["first"].year, span["last"].year + 1, 2)) if span["first"] else []
+    for first in firsts + firsts[-1:]:
+        in_years = F.year("received_at").between(first, first + 1)
+        sales_totals.refresh_totals(spark, table_dir, rows.where(in_years), items.where(in_years))
+    return sales_totals.read_daily_totals(spark, table_dir)
