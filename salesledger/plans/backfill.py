@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesledger.operators.consolidate import consolidate
-from salesledger.plans.storage import read_back
+from salesledger.plans.storage import exists, read_back
 from salesledger.schemas import CONSOLIDATED
 from salesledger.sources.tables import SalesTables
 
@@ -42,8 +42,7 @@ def backfill_dates(tables: SalesTables, table_path: str, first: dt.date | str,
 
 def _stored_dates(spark: SparkSession, table_path: str, first: dt.date | str, last: dt.date | str) -> set[dt.date]:
     """Dates from ``first`` to ``last`` that the table holds, at most one for each day of the range."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if not exists(spark, table_path):
         return set()
     in_range = F.col("order_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
     return {r["order_date"] for r in read_consolidated(spark, table_path).where(in_range).select("order_date").distinct().collect()}

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -69,9 +72,16 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def row_count(spark: SparkSession, path: str) -> int:
-    """The number of rows stored at ``path``, from the Parquet footers."""
-    return spark.read.parquet(path).count()
+def row_counts(spark: SparkSession, paths: dict[str, str]) -> dict[str, int]:
+    """The number of rows stored at each path, from the Parquet footers, in one job."""
+    counts = [spark.read.parquet(path).agg(F.lit(name).alias("name"), F.count(F.lit(1)).alias("rows")) for name, path in paths.items()]
+    return {r.name: r.rows for r in reduce(DataFrame.union, counts).collect()}
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -92,7 +92,7 @@ def test_csv_ingest_types_rows_and_quarantines_bad_lines(spark, scratch):
     os.makedirs(landing)
     header = "\ufeff" + ",".join(schemas.BRANCH_ORDERS.fieldNames())
 
-    def deliver(name, lines):
+    def deliver(name, lines, header=header):
         with open(f"{landing}/{name}", "wb") as out:
             out.write(("\r\n".join([header, *lines]) + "\r\n").encode("utf-8"))
 
@@ -102,9 +102,14 @@ def test_csv_ingest_types_rows_and_quarantines_bad_lines(spark, scratch):
 
     def run():
         ingest.ingest_csv_files(spark, landing, schemas.BRANCH_ORDERS, f"{scratch}/raw", f"{scratch}/bad",
-                                f"{scratch}/ckpt")
+                                f"{scratch}/files", f"{scratch}/ckpt")
 
     run()
+    # A file with two names swapped in its header, and one with values that a cast alone would complete or round.
+    deliver("vendas_u3_2024-03-01.csv", ['3,30,,2024-03-01,1.0000,,,,,2024-03-02T00:05:00Z'], header.replace("order_id,channel", "channel,order_id"))
+    deliver("vendas_u4_2024-03-01.csv", [
+        "4,40,,2024,1.0000,,,,,2024-03-02T00:05:00Z", "4,41,,2024-03-01 junk,1.0000,,,,,2024-03-02T00:05:00Z",
+        "4,42,,2024-03-01,1.23456789,,,,,2024-03-02T00:05:00Z", "4,43,,2024-03-01,1.0000,,,,,2024"])
     deliver("vendas_u2_2024-03-01.csv", [
         '2,20,,2024-03-01,1.0000,"Rua, 1 ""B""",,"Pendente","vendas_u2_2024-03-01.csv",2024-03-02T00:06:00Z'])
     run()
@@ -114,4 +119,8 @@ def test_csv_ingest_types_rows_and_quarantines_bad_lines(spark, scratch):
     assert rows[10].order_value == D("12.5000") and rows[20].delivery_address == 'Rua, 1 "B"'
     assert rows[20].channel is None and rows[20].delivery_fee is None
     bad = spark.read.option("basePath", f"{scratch}/bad").parquet(f"{scratch}/bad/batch=*").collect()
-    assert len(bad) == 1 and bad[0].file.endswith("vendas_u1_2024-03-01.csv") and ",abc," in bad[0].text
+    assert sorted((r.file[-17:-15], r.line, r.reason.split(": ")[1]) for r in bad) == [
+        ("u1", 3, "order_value"), ("u3", 1, "header does not match the declared columns"), ("u3", 2, "header does not match the declared columns"),
+        ("u4", 2, "order_date"), ("u4", 3, "order_date"), ("u4", 4, "order_value"), ("u4", 5, "received_at")]
+    files = spark.read.parquet(f"{scratch}/files").collect()
+    assert sorted((r.file[-17:-15], r.accepted, r.rows, r.refused_rows) for r in files) == [("u1", True, 2, 1), ("u2", True, 1, 0), ("u3", False, 1, 1), ("u4", True, 4, 4)]
