@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesledger.operators.consolidate import consolidate
@@ -25,11 +25,28 @@ from salesledger.sources.tables import SalesTables
 def backfill_dates(tables: SalesTables, table_path: str, first: dt.date | str,
                    last: dt.date | str) -> None:
     """Replace the partitions of order dates ``first`` to ``last`` (inclusive)."""
-    in_range = F.col("order_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
-    scoped = SalesTables(tables.orders.where(in_range), tables.items, tables.products,
+    _rebuild(tables, table_path, F.col("order_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+
+
+def consolidate_arrivals(tables: SalesTables, new_orders: DataFrame, new_items: DataFrame, table_path: str) -> list[dt.date]:
+    """Rebuild the order dates that newly arrived rows affect; return them.
+
+    ``tables`` already hold the new rows. A new order row affects its own date; a new line the
+    dates of all orders with its number.
+    """
+    reached = tables.orders.join(new_items.select("order_id").distinct(), "order_id", "left_semi")
+    dates = new_orders.select("order_date").union(reached.select("order_date")).where("order_date IS NOT NULL").distinct()
+    days = sorted(r.order_date for r in dates.collect())
+    if days:
+        _rebuild(tables, table_path, F.col("order_date").isin(days))
+    return days
+
+
+def _rebuild(tables: SalesTables, table_path: str, chosen: Column) -> None:
+    scoped = SalesTables(tables.orders.where(chosen), tables.items, tables.products,
                          tables.branches, tables.states, tables.countries)
     fresh = consolidate(scoped)
-    emptied = _stored_dates(tables.orders.sparkSession, table_path, first, last)
+    emptied = _stored_dates(tables.orders.sparkSession, table_path, chosen)
     if emptied:
         emptied -= {r["order_date"] for r in fresh.select("order_date").distinct().collect()}
     (fresh
@@ -40,12 +57,11 @@ def backfill_dates(tables: SalesTables, table_path: str, first: dt.date | str,
         fresh.drop("order_date").limit(0).write.mode("overwrite").parquet(f"{table_path}/order_date={day}")
 
 
-def _stored_dates(spark: SparkSession, table_path: str, first: dt.date | str, last: dt.date | str) -> set[dt.date]:
-    """Dates from ``first`` to ``last`` that the table holds, at most one for each day of the range."""
+def _stored_dates(spark: SparkSession, table_path: str, chosen: Column) -> set[dt.date]:
+    """The chosen dates that the table holds, at most one for each day."""
     if not exists(spark, table_path):
         return set()
-    in_range = F.col("order_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
-    return {r["order_date"] for r in read_consolidated(spark, table_path).where(in_range).select("order_date").distinct().collect()}
+    return {r["order_date"] for r in read_consolidated(spark, table_path).where(chosen).select("order_date").distinct().collect()}
 
 
 def read_consolidated(spark: SparkSession, table_path: str) -> DataFrame:

@@ -78,10 +78,16 @@ def row_counts(spark: SparkSession, paths: dict[str, str]) -> dict[str, int]:
     return {r.name: r.rows for r in reduce(DataFrame.union, counts).collect()}
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system, as the JVM's objects."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    target, store = hadoop_path(spark, path)
+    return store.exists(target)
 
 
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

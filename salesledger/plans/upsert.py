@@ -1,10 +1,10 @@
 """The current-orders and order-history tables: delivered rows merged by (branch, order number).
 
-Each merge reads the latest complete snapshot and the new batch, keeps the latest
-delivery per key (see ``operators.current``), or all with their periods (see ``operators.deliveries``), and writes a new numbered snapshot. A
-snapshot counts only once its write committed (``_SUCCESS`` present), so a merge
-interrupted by a lost executor or driver leaves the previous snapshot current, and
-the merge can simply run again. Old snapshots stay readable until removed by the owner.
+A table is kept in parts by a hash of branch and order number. A merge reads and rewrites only
+the parts that the batch's orders fall in, keeping the latest delivery per key (see
+``operators.current``), or all with their periods (see ``operators.deliveries``). The new parts
+are released together (see ``plans.releases``), so an interrupted merge leaves the table as it
+was and can simply run again.
 """
 
 from __future__ import annotations
@@ -12,62 +12,45 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesledger.operators.current import merge_orders
 from salesledger.operators.deliveries import extend_history
-from salesledger.plans.storage import read_back
+from salesledger.plans.releases import new_run, read_part_folders, release, released_parts, run_folder
 from salesledger.schemas import BRANCH_ORDERS, ORDER_HISTORY
 
-PREFIX = "snapshot="
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def committed_snapshots(spark: SparkSession, table_dir: str) -> list[int]:
-    """Numbers of the snapshots whose write committed, ascending."""
-    hpath, fs = _hadoop_path(spark, table_dir)
-    if not fs.exists(hpath):
-        return []
-    numbers = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith(PREFIX) and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            numbers.append(int(name[len(PREFIX):]))
-    return sorted(numbers)
-
-
-def read_current(spark: SparkSession, table_dir: str, schema: StructType = BRANCH_ORDERS) -> DataFrame | None:
-    """The latest committed snapshot, or None before the first merge."""
-    numbers = committed_snapshots(spark, table_dir)
-    if not numbers:
-        return None
-    return read_back(spark, f"{table_dir.rstrip('/')}/{PREFIX}{numbers[-1]:06d}", schema)
+PARTS = 32
+_TABLE = "orders"
 
 
 def _merge(spark: SparkSession, table_dir: str, batch: DataFrame, schema: StructType,
-           merged: Callable[[DataFrame | None, DataFrame], DataFrame]) -> str:
-    numbers = committed_snapshots(spark, table_dir)
-    current = read_current(spark, table_dir, schema)
-    target = f"{table_dir.rstrip('/')}/{PREFIX}{(numbers[-1] + 1 if numbers else 1):06d}"
-    merged(current, batch).write.mode("overwrite").parquet(target)
-    return target
-
-
-def upsert_orders(spark: SparkSession, table_dir: str, batch: DataFrame) -> str:
-    """Merge ``batch`` into the current-orders table; return the new snapshot's path."""
+           merged: Callable[[DataFrame | None, DataFrame], DataFrame]) -> list[str]:
+    part = F.pmod(F.xxhash64("branch_id", "order_id"), F.lit(PARTS)).alias("part")
+    touched = sorted(str(r.part) for r in batch.select(part).distinct().collect())
+    if touched:
+        known, run = released_parts(spark, table_dir).get(_TABLE, {}), new_run()
+        stored = read_part_folders(spark, table_dir, _TABLE, {p: known[p] for p in touched if p in known}, schema)
+        merged(stored, batch).select("*", part).hint("rebalance", "part").write.partitionBy("part").parquet(run_folder(table_dir, _TABLE, run))
+        release(spark, table_dir, run, {_TABLE: touched})
+    return touched
+
+
+def upsert_orders(spark: SparkSession, table_dir: str, batch: DataFrame) -> list[str]:
+    """Merge ``batch`` into the current-orders table; return the parts that were rewritten."""
     return _merge(spark, table_dir, batch, BRANCH_ORDERS, merge_orders)
 
 
-def record_versions(spark: SparkSession, table_dir: str, batch: DataFrame) -> str:
-    """Add the deliveries of ``batch`` to the order history; return the new snapshot's path."""
+def record_versions(spark: SparkSession, table_dir: str, batch: DataFrame) -> list[str]:
+    """Add the deliveries of ``batch`` to the order history; return the parts that were rewritten."""
     return _merge(spark, table_dir, batch, ORDER_HISTORY, extend_history)
 
 
-def read_history(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The order history after the last merge, or None before the first."""
+def read_current(spark: SparkSession, table_dir: str, schema: StructType = BRANCH_ORDERS) -> DataFrame:
+    """The table after the last merge; empty before the first."""
+    return read_part_folders(spark, table_dir, _TABLE, released_parts(spark, table_dir).get(_TABLE, {}), schema)
+
+
+def read_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The order history after the last merge; empty before the first."""
     return read_current(spark, table_dir, ORDER_HISTORY)

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 
 from salesledger import schemas
 from salesledger.plans import backfill, storage, upsert
+from salesledger.plans.releases import released_parts
 from salesledger.plans.consolidation_run import RunLayout, run_consolidation
 from salesledger.plans.snapshots import load_lookup_snapshots, read_snapshot
 from salesledger.sources.tables import read_table
@@ -88,13 +89,23 @@ def test_backfill_replaces_only_the_given_dates(spark, scratch):
     assert rows == {d1: before.orders.collect()[0].order_value, d2: after.orders.collect()[1].order_value}
 
 
-def test_upsert_snapshots_reapply_without_change(spark, scratch):
-    batch = spark.createDataFrame([order(10, 1, status="Pendente")], schemas.BRANCH_ORDERS)
-    table = f"{scratch}/current"
-    upsert.upsert_orders(spark, table, batch)
-    upsert.upsert_orders(spark, table, batch)
-    assert upsert.committed_snapshots(spark, table) == [1, 2]
-    assert upsert.read_current(spark, table).collect() == batch.collect()
+@pytest.mark.parametrize("merge, schema", [(upsert.upsert_orders, schemas.BRANCH_ORDERS), (upsert.record_versions, schemas.ORDER_HISTORY)])
+def test_merge_rewrites_only_the_parts_of_its_orders(spark, scratch, merge, schema):
+    table = f"{scratch}/orders"
+    first = spark.createDataFrame([order(10, n, status="Pendente") for n in range(200)] + [order(None, 1)], schemas.BRANCH_ORDERS)
+    later = spark.createDataFrame([order(10, 5, received=dt.datetime(2024, 3, 9))], schemas.BRANCH_ORDERS)
+    assert upsert.read_current(spark, table, schema).collect() == []
+    assert len(merge(spark, table, first)) == upsert.PARTS
+    before = released_parts(spark, table)["orders"]
+    touched = merge(spark, table, later)
+    after = released_parts(spark, table)["orders"]
+    assert len(touched) == 1 and {p for p in after if after[p] != before[p]} == set(touched)
+    rows = upsert.read_current(spark, table, schema)
+    assert rows.count() == (201 if schema is schemas.BRANCH_ORDERS else 202)
+    assert [r.status for r in rows.where("branch_id = 10 AND order_id = 5").orderBy("received_at").collect()][-1] == "Finalizado"
+    again = sorted(map(str, rows.collect()))
+    merge(spark, table, later)
+    assert sorted(map(str, upsert.read_current(spark, table, schema).collect())) == again
 
 
 def test_snapshots_replace_the_previous_copy_and_keep_types(spark, scratch):
@@ -117,6 +128,23 @@ def test_backfill_moves_an_order_to_its_new_date(spark, scratch):
     assert [r.order_date for r in backfill.read_consolidated(spark, path).collect()] == [d1]
 
 
+def test_arrivals_rebuild_only_the_dates_they_affect(spark, scratch):
+    """An order is sent again under another date, and a late line reaches an order of a third date."""
+    days = [dt.date(2024, 3, n) for n in range(1, 6)]
+    orders, items = [order(10, n, day=day) for n, day in enumerate(days)], [item(n, 1, 1) for n in range(5)]
+    path, before = f"{scratch}/consolidated", tables(spark, orders, items)
+    assert backfill.consolidate_arrivals(before, before.orders, before.items, path) == days
+    untouched = {day: os.stat(f"{path}/order_date={day}").st_ino for day in days}
+
+    new = tables(spark, [order(10, 0, day=days[1]), order(10, 9, day=None)], [item(2, 2, 3)])
+    now = tables(spark, [*orders, order(10, 0, day=days[1]), order(10, 9, day=None)], [*items, item(2, 2, 3)])
+    assert backfill.consolidate_arrivals(now, new.orders, new.items, path) == days[1:3]
+    assert [d for d in days if os.stat(f"{path}/order_date={d}").st_ino == untouched[d]] == [days[0], *days[3:]]
+    backfill.backfill_dates(now, f"{scratch}/whole", days[0], days[-1])
+    whole, stored = (sorted(map(str, backfill.read_consolidated(spark, p).collect())) for p in (f"{scratch}/whole", path))
+    assert stored == whole and len(whole) == 7
+
+
 def test_run_without_lines_writes_all_outputs_and_counts(spark, scratch, monkeypatch):
     raw = f"{scratch}/raw"
     for name, df in tables(spark, [order(10, 1), order(11, 2, status="Pendente")], []).by_name().items():
