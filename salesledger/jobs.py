@@ -17,7 +17,7 @@ from salesledger.operators import (
     affinity, anomalies, approx, branch_metrics, consolidate as cons, counts, current, deliveries,
     forecast, kitchen, labels, quality, rankings, recommendations, reports, segmentation, stock,
 )
-from salesledger.plans import audit, backfill, consolidation_run, sales_totals, snapshots, storage, upsert
+from salesledger.plans import audit, backfill, bucketed, consolidation_run, sales_totals, snapshots, storage, upsert
 from salesledger.schemas import CONSOLIDATED, INPUTS, LOOKUPS, ORDER_HISTORY
 from salesledger.session import run_dir
 from salesledger.sources.tables import read_table, read_tables
@@ -472,6 +472,13 @@ def daily_sales_backfill(spark: SparkSession, root: str) -> DataFrame:
     return backfill.read_consolidated(spark, table_path)
 
 
+def bucketed_country_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Country sales over orders and lines stored by order number, which their join need not shuffle."""
+    path = run_dir(spark, "bucketed")
+    tables = bucketed.with_bucketed_facts(spark, read_tables(spark, root), path, path.rsplit("/", 1)[1].replace("-", "_"))
+    return reports.country_sales(cons.consolidate(tables))
+
+
 def order_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge delivered order rows into a current-orders table in received_at batches
     (one per received year), reapply the last batch, and return the final table."""
