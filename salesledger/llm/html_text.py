@@ -9,6 +9,7 @@ not), is trained on labelled pages, and is decoded by the Viterbi algorithm.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -45,7 +46,8 @@ class Leaf:
 class _Leaves(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, frozenset[str]]] = []
+        self.stack: list[tuple[str, frozenset[str]]] = []  # open tags, each with what describes it and those around it
+        self.open: Counter[str] = Counter()
         self.parts: list[str] = []
         self.linked, self.silent = 0, 0
         self.found: list[Leaf] = []
@@ -53,10 +55,12 @@ class _Leaves(HTMLParser):
     def end_block(self) -> None:
         text = _WHITE.sub(" ", "".join(self.parts)).strip()
         if text:
-            about = frozenset().union(*(a for _, a in self.stack))
-            self.found.append(Leaf(text, about, min(1.0, self.linked / len(text))))
+            self.found.append(Leaf(text, self.around(), min(1.0, self.linked / len(text))))
         self.parts, self.linked = [], 0
 
+    def around(self) -> frozenset[str]:
+        return self.stack[-1][1] if self.stack else frozenset()
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
@@ -72,25 +76,26 @@ class _Leaves(HTMLParser):
         if tag in VOID_TAGS:
             return
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        self.stack.append((tag, frozenset([f"<{tag}>", *("." + w for w in _WORD.findall(named))])))
+        about = frozenset([f"<{tag}>", *("." + w for w in _WORD.findall(named))])
+        self.stack.append((tag, self.around() if about <= self.around() else self.around() | about))
+        self.open[tag] += 1
         self.silent += tag in SILENT_TAGS
 
     def leave(self, depth: int) -> None:
         self.silent -= sum(t in SILENT_TAGS for t, _ in self.stack[depth:])
+        self.open.subtract(t for t, _ in self.stack[depth:])
         del self.stack[depth:]
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] == tag:
-                self.leave(i)
-                return
+        if self.open[tag]:
+            self.leave(next(i for i in range(len(self.stack) - 1, -1, -1) if self.stack[i][0] == tag))
 
     def handle_data(self, data: str) -> None:
         if not self.silent:
             self.parts.append(data)
-            if any(t == "a" for t, _ in self.stack):
+            if self.open["a"]:
                 self.linked += len(data)
 
 

@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -188,6 +189,13 @@ def test_packed_sequences_hold_every_token_once(docs, texts):
     assert len(sequences) <= 1.02 * total / 64 + 1
 
 
+@pytest.mark.parametrize("page", ["<div><p>word " * 50_000, "<b>" * 50_000 + "<p>word</i>" * 50_000, "<a>" * 50_000 + "word</b>" * 50_000])
+def test_deeply_nested_pages_take_no_longer_than_flat_ones(page):
+    started = time.monotonic()
+    assert html_text.leaf_blocks(page)[-1].text.startswith("word")
+    assert time.monotonic() - started < 60
+
+
 def test_ids_of_words_with_other_white_space():
     """One encoder, many made-up texts with spaces that end words for the tokenizer but not for a split at blanks."""
     own = packing.read_tokenizer()
