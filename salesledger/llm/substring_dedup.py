@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from salesledger.llm.storage import in_small_batches
 from salesledger.llm.words import blocks, mixed
 
+PART_BYTES = 1 << 24  # text whose word runs make one group, about 25 MB of hashes
 BATCH_WINDOWS = 1 << 19  # runs gathered before a task sends them on
 _SENT = "part int, known boolean, docs array<long>, sizes array<int>, hashes array<long>"
 _LISTS = pa.schema([("part", pa.int32()), ("known", pa.bool_()), ("docs", pa.list_(pa.int64())),
@@ -108,13 +109,16 @@ def _by_document(table: pa.Table) -> pa.Table:
 def repeated_runs(docs: DataFrame, window: int = 50, parts: int | None = None) -> DataFrame:
     """``doc_id`` and the hashes of its word runs that a document with a smaller id also holds.
 
-    Runs are dealt to ``parts`` groups by their hash (default: two for each shuffle
-    partition); raise it with the data so that one group fits in a task.
+    Runs are dealt to ``parts`` groups by their hash, each with a task of its own. By default
+    their number follows the text: one for each ``PART_BYTES``, and two for each shuffle
+    partition at least.
     """
-    parts = parts or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not parts:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        parts = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
     sent = in_small_batches(docs).where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(_sender(window, parts), _SENT)
-    found = sent.groupBy("part").applyInArrow(_repeats(parts), _SENT)
-    return found.groupBy("part").applyInArrow(_by_document, "doc_id long, hashes array<long>")
+    found = sent.repartition(parts, "part").groupBy("part").applyInArrow(_repeats(parts), _SENT)
+    return found.repartition(parts, "part").groupBy("part").applyInArrow(_by_document, "doc_id long, hashes array<long>")
 
 
 def _remover(window: int, schema: pa.Schema | None = None):
