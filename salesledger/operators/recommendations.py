@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from salesledger.session import checkpoint_root
 
 HOLD_OUT_DAYS = 91
+BRANCHES = 10_000  # that one task sums up; each task hands on a matrix of products by products
 # How many typical branches of evidence it takes to trust a likeness; infinity leaves popularity alone.
 CAUTION = (0.1, 0.5, 2.0, 10.0, float("inf"))
 
@@ -107,6 +108,7 @@ def menu_recommendations(orders: DataFrame, items: DataFrame, branches: DataFram
     earlier = F.sum(F.when(F.col("order_date") <= F.date_sub(F.lit(cut_off).cast("date"), HOLD_OUT_DAYS), F.col("n")).otherwise(0)).alias("earlier")
     profiles = (daily.where(F.col("order_date") <= F.lit(cut_off).cast("date")).groupBy("branch_id", "product_id").agg(earlier, F.sum("n").alias("n"))
                 .groupBy("branch_id").agg(F.collect_list(F.struct("product_id", "earlier", "n")).alias("sales")).checkpoint())
+    profiles = profiles.coalesce(max(1, -(-profiles.count() // BRANCHES)))
 
     menu = np.array(sorted(r[0] for r in products.select("product_id").distinct().where("product_id IS NOT NULL").collect()), np.int64)
     sold = {r[0]: r[1:] for r in profiles.select(F.explode("sales").alias("s")).groupBy("s.product_id").agg(F.sum("s.earlier"), F.sum("s.n")).collect()}
