@@ -13,10 +13,12 @@ Everything runs as Spark SQL expressions.
 from __future__ import annotations
 
 from functools import partial
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesledger.llm.arrays import before_each, bound, cut, in_blocks, text_slices
 from salesledger.llm.storage import settled
 
 KINDS = ("email", "ip", "card", "phone")
@@ -70,21 +72,23 @@ def _matches(text: Column, pattern: str, kind: int, gap: str | None = None) -> C
 
     With ``gap``, ``near`` tells whether the text since the match before has that form.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
+    none = F.array().cast(_SPANS.replace("value:string", "value:string,near:boolean") if gap else _SPANS)
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["0"])
-        end = start + F.length(pair["1"])
-        near = [pair["0"].rlike(gap).alias("near")] if gap else []
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["1"].alias("value"), *near)
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def measure(between: Column, value: Column) -> Column:
+        near = [between.rlike(gap).alias("near")] if gap else []
+        return F.struct(F.length(between).alias("skipped"), F.length(value).alias("length"), value.alias("value"), *near)
 
-    none = F.array().cast(_SPANS.replace("value:string", "value:string,near:boolean") if gap else _SPANS)
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("0"), found.alias("1"))
-    spans = F.aggregate(pairs, start, add, lambda s: s["spans"])
-    return F.when(F.size(found) > 0, spans).otherwise(none)
+    def place(at: Column, m: Column) -> Column:
+        start = at + m["skipped"]
+        near = [m["near"].alias("near")] if gap else []
+        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + m["length"]).alias("end"), m["value"].alias("value"), *near)
+
+    def spans(found: Column) -> Column:
+        measured = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(found)), found, measure)
+        placed = bound(measured, lambda ms: F.zip_with(before_each(F.transform(ms, lambda m: m["skipped"] + m["length"]), add), ms, place))
+        return F.when(F.size(found) > 0, placed).otherwise(none)
+
+    return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), spans)
 
 
 def base_spans(text: Column) -> Column:
@@ -92,7 +96,19 @@ def base_spans(text: Column) -> Column:
     return F.concat(*[F.filter(_matches(text, PATTERNS[k], i), partial(_holds, k)) for i, k in enumerate(KINDS)])
 
 
-def _numbers(text: Column, tokens: Column) -> Column:
+def _outside(tokens: Column, spans: Column) -> Column:
+    """``tokens`` that overlap none of ``spans``; each block of tokens is held against the spans within its reach."""
+    def overlap(a: Column, start: Column, end: Column) -> Column:
+        return (a["start"] < end) & (start < a["end"])
+
+    def left(block: Column) -> Column:
+        reach = F.filter(spans, lambda s: overlap(s, block[0]["start"], F.element_at(block, -1)["end"]))
+        return bound(reach, lambda near: F.filter(block, lambda t: ~F.exists(near, lambda s: overlap(s, t["start"], t["end"]))))
+
+    return F.when((F.size(tokens) == 0) | (F.size(spans) == 0), tokens).otherwise(F.flatten(F.transform(in_blocks(tokens), left)))
+
+
+def _numbers(slices: Column, tokens: Column) -> Column:
     """``tokens`` with the groups of one number made one; without those of under five digits and no at sign."""
     def same(before: Column, after: Column) -> Column:
         # A token left out between the two makes their distance larger than any gap.
@@ -103,7 +119,7 @@ def _numbers(text: Column, tokens: Column) -> Column:
     lasts = F.filter(tokens, lambda t, i: ~same(t, F.get(tokens, i + 1)))
 
     def whole(first: Column, last: Column) -> Column:
-        value = F.when(first["end"] == last["end"], first["value"]).otherwise(F.substring(text, first["start"] + 1, last["end"] - first["start"]))
+        value = F.when(first["end"] == last["end"], first["value"]).otherwise(cut(slices, first["start"], last["end"] - first["start"]))
         return F.struct(first["kind"].alias("kind"), first["start"].alias("start"), last["end"].alias("end"), value.alias("value"))
 
     return F.filter(F.zip_with(firsts, lasts, whole), lambda t: (F.length(_digits(t["value"])) >= 5) | t["value"].contains("@"))
@@ -113,17 +129,16 @@ def _annotated(docs: DataFrame) -> DataFrame:
     """Fixed-pattern spans of each row, and every number-like token with the words beside it."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.col("doc_id"), F.xxhash64(text).alias("digest"), text.alias("text")).withColumn("base", base_spans(F.col("text")))
-    tokens = F.filter(_matches(F.col("text"), TOKEN, -1, GROUP_GAP), lambda t: (
-        ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))))
+    tokens = bound(_matches(F.col("text"), TOKEN, -1, GROUP_GAP), lambda found: _outside(found, F.col("base")))
 
     def beside(m: Column) -> Column:
-        before = F.split(F.rtrim(F.translate(F.substring("text", F.greatest(F.lit(1), m["start"] - 39), F.least(m["start"], F.lit(40))), "\t\n\r", "   ")), " ")
-        after = F.split(F.ltrim(F.translate(F.substring("text", m["end"] + 1, F.lit(40)), "\t\n\r", "   ")), " ")
+        before = F.split(F.rtrim(F.translate(cut(F.col("slices"), F.greatest(F.lit(0), m["start"] - 40), F.least(m["start"], F.lit(40))), "\t\n\r", "   ")), " ")
+        after = F.split(F.ltrim(F.translate(cut(F.col("slices"), m["end"], F.lit(40)), "\t\n\r", "   ")), " ")
         return F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"),
                         F.array(F.concat(F.lit("<"), F.lower(F.element_at(before, -1))), F.concat(F.lit(">"), F.lower(after[0]))).alias("cues"))
 
-    numbers = _numbers(F.col("text"), F.col("tokens"))
-    return rows.withColumn("tokens", tokens).select("doc_id", "digest", "base", F.transform(F.concat("base", numbers), beside).alias("mentions"))
+    numbers = _numbers(F.col("slices"), F.col("tokens"))
+    return rows.withColumn("tokens", tokens).withColumn("slices", text_slices(F.col("text"))).select("doc_id", "digest", "base", F.transform(F.concat("base", numbers), beside).alias("mentions"))
 
 
 def _confident_cues(mentions: DataFrame, rounds: int, min_seeds: int, min_confidence: float) -> DataFrame:
@@ -193,19 +208,17 @@ def mask_identifiers(docs: DataFrame) -> DataFrame:
     found = found.dropDuplicates(["_id", "_digest"]).withColumnRenamed("spans", "_spans")
     by_start = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def merge(done: Column, s: Column) -> Column:
-        last = F.element_at(done, -1)
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"), last["kind"].alias("kind"))
-        return F.when((F.size(done) > 0) & (s["start"] < F.try_element_at(done, F.lit(-1))["end"]),
-                      F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer))).otherwise(F.concat(done, F.array(s)))
-
-    merged = F.aggregate(by_start, F.array().cast("array<struct<start:int,end:int,kind:int>>"), merge)
+    # Each with the end of all before it: where the text since the last identifier begins.
+    ended = bound(by_start, lambda spans: F.zip_with(before_each(F.transform(spans, lambda s: s["end"]), F.greatest), spans, lambda end, s: F.struct(
+        end.alias("from"), s["start"].alias("start"), s["kind"].alias("kind"))))
     names = F.array(*[F.lit(f"<{k.upper()}>") for k in KINDS])
-    ends = F.concat(F.array(F.lit(0)), F.transform("_merged", lambda s: s["end"]))
-    parts = F.transform("_merged", lambda s, i: F.concat(F.substring("text", ends[i] + 1, s["start"] - ends[i]), names[s["kind"]]))
-    masked = F.concat(F.array_join(parts, ""), F.substring("text", F.element_at(ends, -1) + 1, F.length("text")))
+    parts = F.transform(F.filter(ended, lambda s: s["from"] <= s["start"]), lambda s: (
+        F.concat(cut(F.col("_slices"), s["from"], s["start"] - s["from"]), names[s["kind"]])))
+    last = F.array_max(F.transform("_spans", lambda s: s["end"]))
+    masked = F.concat(F.array_join(parts, ""), F.substring("text", last + 1, F.length("text")))
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document")
     rows = docs.select(rest, "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
     joined = rows.join(found, F.col("document.doc_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), "left")
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked)
-    return joined.withColumn("_merged", merged).select(*[(text if c == "text" else F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
+    slices = F.when(F.col("_spans").isNotNull(), text_slices(F.col("text")))
+    return joined.withColumn("_slices", slices).select(*[(text if c == "text" else F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
