@@ -5,6 +5,8 @@ All take the delivered order rows of the daily files and of the closing correcti
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -55,15 +57,18 @@ def month_close_restatement(deliveries: DataFrame) -> DataFrame:
             .withColumn("difference", (F.col("current_revenue") - F.col("closed_revenue")).cast(SUM_MONEY)))
 
 
-def order_history(deliveries: DataFrame) -> DataFrame:
+def order_history(deliveries: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
     """Every distinct delivery of an order with the time at which a later one replaced it.
 
     Versions received at the same time share their period. The open version has no ``valid_to``.
+    ``dealt_by`` names further columns that follow from branch and order number. Rows are then
+    shuffled once, by these, and stay so in the result, which has them too.
     """
-    later = _of_order().orderBy(-F.unix_micros("received_at")).rangeBetween(Window.unboundedPreceding, -1)
-    return deliveries.select(*ORDER_COLUMNS).distinct().withColumn("valid_to", F.min("received_at").over(later))
+    rows = deliveries.select(*ORDER_COLUMNS, *dealt_by)
+    later = Window.partitionBy(*dealt_by, "branch_id", "order_id").orderBy(-F.unix_micros("received_at")).rangeBetween(Window.unboundedPreceding, -1)
+    return (rows.repartition(*dealt_by) if dealt_by else rows).distinct().withColumn("valid_to", F.min("received_at").over(later))
 
 
-def extend_history(history: DataFrame | None, batch: DataFrame) -> DataFrame:
+def extend_history(history: DataFrame | None, batch: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
     """The history with a batch of deliveries added: replaced versions closed, known ones left as they are."""
-    return order_history(batch if history is None else history.select(*ORDER_COLUMNS).unionByName(batch))
+    return order_history(batch if history is None else history.select(*ORDER_COLUMNS, *dealt_by).unionByName(batch), dealt_by)

@@ -9,7 +9,7 @@ was and can simply run again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +21,20 @@ from salesledger.plans.releases import new_run, read_part_folders, release, rele
 from salesledger.schemas import BRANCH_ORDERS, ORDER_HISTORY
 
 PARTS = 32
+SHARES = 16  # of a part, each merged and written by one task
 _TABLE = "orders"
 
 
 def _merge(spark: SparkSession, table_dir: str, batch: DataFrame, schema: StructType,
-           merged: Callable[[DataFrame | None, DataFrame], DataFrame]) -> list[str]:
+           merged: Callable[[DataFrame | None, DataFrame, Sequence[str]], DataFrame]) -> list[str]:
     part = F.pmod(F.xxhash64("branch_id", "order_id"), F.lit(PARTS)).alias("part")
+    share = F.pmod(F.xxhash64("order_id", "branch_id"), F.lit(SHARES)).alias("share")
     touched = sorted(str(r.part) for r in batch.select(part).distinct().collect())
     if touched:
         known, run = released_parts(spark, table_dir).get(_TABLE, {}), new_run()
         stored = read_part_folders(spark, table_dir, _TABLE, {p: known[p] for p in touched if p in known}, schema)
-        merged(stored, batch).select("*", part).hint("rebalance", "part").write.partitionBy("part").parquet(run_folder(table_dir, _TABLE, run))
+        rows = merged(stored.select("*", part, share), batch.select("*", part, share), ["part", "share"])
+        rows.drop("share").write.partitionBy("part").parquet(run_folder(table_dir, _TABLE, run))
         release(spark, table_dir, run, {_TABLE: touched})
     return touched
 

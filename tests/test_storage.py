@@ -108,6 +108,18 @@ def test_merge_rewrites_only_the_parts_of_its_orders(spark, scratch, merge, sche
     assert sorted(map(str, upsert.read_current(spark, table, schema).collect())) == again
 
 
+@pytest.mark.parametrize("merge, operator", [(upsert.record_versions, "extend_history")])
+def test_merge_shuffles_each_row_once(spark, scratch, monkeypatch, capsys, merge, operator):
+    plain, merged = getattr(upsert, operator), []
+    monkeypatch.setattr(upsert, operator, lambda *given: merged.append(plain(*given)) or merged[-1])
+    batch = spark.createDataFrame([order(10, n) for n in range(50)], schemas.BRANCH_ORDERS)
+    for _ in range(2):
+        merge(spark, f"{scratch}/orders", batch)
+    capsys.readouterr()
+    merged[-1].explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+
+
 def test_snapshots_replace_the_previous_copy_and_keep_types(spark, scratch):
     first = spark.createDataFrame(PRODUCTS, schemas.PRODUCTS)
     second = spark.createDataFrame(PRODUCTS[:2], schemas.PRODUCTS)
