@@ -21,7 +21,7 @@ from salesledger.plans.releases import new_run, read_part_folders, release, rele
 from salesledger.schemas import BRANCH_ORDERS, ORDER_HISTORY
 
 PARTS = 32
-SHARES = 16  # of a part, each merged and written by one task
+SHARES = 4  # of a part, each merged and written by one task
 _TABLE = "orders"
 
 

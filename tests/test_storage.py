@@ -108,7 +108,7 @@ def test_merge_rewrites_only_the_parts_of_its_orders(spark, scratch, merge, sche
     assert sorted(map(str, upsert.read_current(spark, table, schema).collect())) == again
 
 
-@pytest.mark.parametrize("merge, operator", [(upsert.record_versions, "extend_history")])
+@pytest.mark.parametrize("merge, operator", [(upsert.upsert_orders, "merge_orders"), (upsert.record_versions, "extend_history")])
 def test_merge_shuffles_each_row_once(spark, scratch, monkeypatch, capsys, merge, operator):
     plain, merged = getattr(upsert, operator), []
     monkeypatch.setattr(upsert, operator, lambda *given: merged.append(plain(*given)) or merged[-1])
