@@ -86,6 +86,34 @@ def test_stream_consolidation_pairs_within_a_day_once(spark, scratch):
     assert got == [("1-1-2024-03-01", "Finalizado")]
 
 
+def test_stream_consolidation_keeps_a_day_of_rows_in_files_and_replays_a_stopped_batch(spark, scratch):
+    lookups = [spark.createDataFrame(rows, s) for rows, s in (
+        (PRODUCTS, schemas.PRODUCTS), (BRANCHES, schemas.BRANCHES), (STATES, schemas.STATES), (COUNTRIES, schemas.COUNTRIES))]
+
+    def run():
+        consolidation.consolidate_streams(spark, f"{scratch}/orders", f"{scratch}/items", *lookups, f"{scratch}/silver", f"{scratch}/ckpt")
+        return sorted(r.uid for r in ingest.read_raw(spark, f"{scratch}/silver", schemas.CONSOLIDATED).collect())
+
+    days = [T0 + dt.timedelta(days=n) for n in range(4)]
+    _land(spark, [order(10, n, received=t) for n, t in enumerate(days)], schemas.BRANCH_ORDERS, f"{scratch}/orders")
+    _land(spark, [item(n, 1, 1, received=t) for n, t in enumerate(days)], schemas.ORDER_ITEMS, f"{scratch}/items")
+    first = [f"{n}-1-2024-03-01" for n in range(4)]
+    assert run() == first
+    # Only rows of the last day and hour still wait, and no executor holds them in memory.
+    assert sorted(r.order_id for r in spark.read.parquet(f"{scratch}/ckpt/waiting/batch=000000000/orders").collect()) == [2, 3]
+    assert not os.path.exists(f"{scratch}/ckpt/state")
+
+    _land(spark, [item(3, 2, 1, received=days[3] + dt.timedelta(hours=24)), item(3, 3, 1, received=days[3] + dt.timedelta(hours=25))],
+          schemas.ORDER_ITEMS, f"{scratch}/items")
+    both = sorted([*first, "3-2-2024-03-01"])
+    assert run() == both
+    # As if the run had stopped before it noted its last batch as done.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{scratch}/ckpt/commits/{name}")
+    assert run() == both
+    assert run() == both
+
+
 def test_csv_ingest_types_rows_and_quarantines_bad_lines(spark, scratch):
     # Daily files made up for the test, delivered in two runs; one line has a bad value.
     landing = f"{scratch}/csv"
